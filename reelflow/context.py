@@ -8,16 +8,24 @@ library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from the session. Only a single-machine session (a ``local`` master)
+    without the setting gets a fresh temporary folder; on a cluster a missing
+    setting is an error.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and spark.sparkContext.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="reelflow-")
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()

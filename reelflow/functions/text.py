@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this small module to the Python workers with the UDF itself, so
 # executors need no installed copy of the package.
@@ -30,7 +31,7 @@ def normalize_tag_text(text: str | None) -> str | None:
     return _BLANKS.sub(" ", unicodedata.normalize("NFC", text).lower()).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_batch(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_tag_text, na_action="ignore")
 

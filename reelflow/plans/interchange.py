@@ -67,3 +67,12 @@ def stage_tags_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
         parse_instant("timestamp").alias("timestamp"),
         F.col("run_date"),
     )
+
+
+# Reference statements (DuckDB): every round trip returns its input unchanged.
+RATINGS_ROUND_TRIP_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings"
+TAGS_ROUND_TRIP_SQL = "SELECT movieId, tag, timestamp, userId FROM tags"
+MERGED_DELIVERIES_SQL = """
+SELECT userId, movieId, rating, timestamp, CAST(NULL AS VARCHAR) AS source FROM ratings
+UNION ALL SELECT userId, movieId, rating, timestamp, source FROM rating_updates
+"""

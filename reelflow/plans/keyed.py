@@ -101,3 +101,32 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'backfill')}/ratings"
     save_table(table, path, PARTITION_BY)
     return read_table(spark, path)
+
+
+# Reference statements (DuckDB) of the keyed views above, stating what each returns.
+LATEST_RATING_PER_PAIR_SQL = """
+SELECT userId, movieId, rating, timestamp, n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC NULLS LAST, rating DESC NULLS LAST) AS pick,
+         count(*) OVER (PARTITION BY userId, movieId) AS n_rows
+  FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL
+) WHERE pick = 1
+"""
+CURRENT_RATINGS_SQL = """
+SELECT userId, movieId, rating, timestamp, updated, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId
+           ORDER BY updated DESC, timestamp DESC NULLS LAST, rating DESC NULLS LAST, source ASC NULLS LAST) AS pick
+  FROM (SELECT userId, movieId, rating, timestamp, false AS updated, CAST(NULL AS VARCHAR) AS source FROM ratings
+        UNION ALL
+        SELECT userId, movieId, rating, timestamp, true AS updated, source FROM rating_updates)
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL
+) WHERE pick = 1
+"""
+RATING_UPDATE_DIFF_SQL = """
+SELECT o.userId, o.movieId, o.rating AS old_rating, n.rating AS new_rating,
+       o.timestamp AS old_timestamp, n.timestamp AS new_timestamp, n.timestamp < o.timestamp AS stale
+FROM ratings o JOIN rating_updates n ON o.userId = n.userId AND o.movieId = n.movieId
+"""
+DUPLICATE_RATING_ROWS_SQL = """
+SELECT userId, movieId, rating, timestamp, count(*) AS n_copies FROM ratings
+GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -20,6 +20,7 @@ from reelflow.operators.merge import MergeError
 from reelflow.operators.ranking import mean_order, top_k
 from reelflow.operators.stats import group_stats
 from reelflow.plans import jobs
+from reelflow.plans.reference_sql import clean_text_sql, lenient_int_sql, merged_sql, staged_ratings_sql
 from reelflow.sources.files import write_csv
 from reelflow.sources.tables import TableError, read_table, save_table, upsert_table
 
@@ -36,9 +37,18 @@ def first_load(spark: SparkSession, source_dir: str, sink_dir: str) -> str:
 
 
 def next_day_merge(spark: SparkSession, source_dir: str, sink_dir: str) -> str:
-    """First load, then merge the next day's delivery on (userId, movieId)."""
-    first_load(spark, source_dir, sink_dir)
-    return jobs.stage_ratings(spark, source_dir, sink_dir, NEXT_DAY, name="rating_updates")
+    """First load, then merge the next day's delivery on (userId, movieId).
+
+    A delivery that would update one stored row from several batch rows is
+    refused by the merge; the refusal is logged and the table stays as the
+    first load left it.
+    """
+    path = first_load(spark, source_dir, sink_dir)
+    try:
+        jobs.stage_ratings(spark, source_dir, sink_dir, NEXT_DAY, name="rating_updates")
+    except MergeError as err:
+        log.warning("next-day merge refused, table unchanged: %s", err)
+    return path
 
 
 def staged_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +138,10 @@ def merge_with_insert_map(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = jobs.clean_ratings(jobs.load_input(spark, source_dir, "rating_updates"), NEXT_DAY)
     every = {c: c for c in batch.columns}
     inserts = {c: c for c in ("userId", "movieId", "rating", "run_date")}
-    upsert_table(batch, path, list(jobs.RATING_KEYS), every, inserts, table_name=RATINGS_TABLE)
+    try:
+        upsert_table(batch, path, list(jobs.RATING_KEYS), every, inserts, table_name=RATINGS_TABLE)
+    except MergeError as err:
+        log.warning("merge refused, table unchanged: %s", err)
     return read_table(spark, path)
 
 
@@ -188,3 +201,37 @@ def ratings_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the five daily jobs into an empty sink folder; one row per dataset."""
     return jobs.daily_run(spark, source_dir, new_run_dir(spark, "daily-run"), FIRST_DAY)
+
+
+# Reference statements (DuckDB) of the loads above, stating what each stored table holds.
+STAGED_MOVIES_SQL = f"""
+SELECT {lenient_int_sql('movieId')} AS movieId, {clean_text_sql('title')} AS title,
+       {clean_text_sql('genres')} AS genres, '{FIRST_DAY}' AS run_date
+FROM movies
+"""
+GENRE_DATASET_SQL = f"""
+SELECT {lenient_int_sql('movieId')} AS movieId, {clean_text_sql('title')} AS title,
+       {clean_text_sql('tok')} AS genres, '{FIRST_DAY}' AS run_date
+FROM (SELECT movieId, title, unnest(string_split(genres, '|')) AS tok FROM movies WHERE genres IS NOT NULL)
+"""
+STAGED_RATINGS_SQL = staged_ratings_sql("ratings", FIRST_DAY)
+_DELIVERY_SQL = staged_ratings_sql("rating_updates", NEXT_DAY)
+RATINGS_AFTER_NEXT_DAY_SQL = merged_sql(STAGED_RATINGS_SQL, _DELIVERY_SQL)
+RATINGS_KEYED_BY_DAY_SQL = f"{STAGED_RATINGS_SQL} UNION ALL {_DELIVERY_SQL}"
+RATINGS_CHANGED_ON_NEXT_DAY_SQL = f"SELECT * FROM ({RATINGS_AFTER_NEXT_DAY_SQL}) WHERE run_date = '{NEXT_DAY}'"
+MERGE_WITH_INSERT_MAP_SQL = merged_sql(
+    STAGED_RATINGS_SQL, _DELIVERY_SQL, "b.userId, b.movieId, b.rating, CAST(NULL AS BIGINT), b.run_date"
+)
+TOP_RATED_AFTER_MERGE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, movieId ASC NULLS LAST) AS INTEGER) AS position,
+       movieId, cnt_ratings, avg_rating
+FROM (SELECT CAST(movieId AS BIGINT) AS movieId, count(*) AS cnt_ratings, avg(CAST(rating AS DOUBLE)) AS avg_rating
+      FROM ({RATINGS_AFTER_NEXT_DAY_SQL}) GROUP BY 1 HAVING count(*) > 10)
+ORDER BY position LIMIT 10
+"""
+RATINGS_HISTORY_SQL = f"""
+SELECT userId, movieId, rating, timestamp, CAST(NULL AS VARCHAR) AS source, run_date FROM ({STAGED_RATINGS_SQL})
+UNION ALL
+SELECT CAST(userId AS VARCHAR), CAST(movieId AS VARCHAR), CAST(rating AS FLOAT), timestamp, source, '{NEXT_DAY}'
+FROM rating_updates
+"""

@@ -24,6 +24,14 @@ from reelflow.functions.text import normalize_tag
 from reelflow.operators.ranking import count_order, mean_order, top_k, top_k_per_group, with_positions
 from reelflow.operators.reshape import explode_delimited, genre_pairs
 from reelflow.operators.stats import group_stats, with_group_stats
+from reelflow.plans.reference_sql import (
+    GENRE_PAIRS_SQL,
+    MOVIE_STATS_SQL,
+    TOP_RATED_SQL,
+    clean_text_sql,
+    lenient_int_sql,
+    utc_day_sql,
+)
 from reelflow.plans.jobs import TOP_RATED_K, TOP_RATED_MIN_ROWS, input_path, top_rated_frame
 
 # Relative standard deviation of the distinct-rater sketch (HyperLogLog++).
@@ -312,3 +320,95 @@ def tagged_movie_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.col("t") * F.col("n")).alias("n_pairs"),
         _mean(F.sum(F.col("t") * F.col("s")), F.sum(F.col("t") * F.col("v"))).alias("avg_rating"),
     )
+
+
+# Reference statements (DuckDB) of the reports above, stating what each returns.
+RATINGS_WITH_MOVIE_STATS_SQL = f"""
+SELECT r.userId, r.movieId, r.rating, r.timestamp, s.cnt_ratings, s.avg_rating
+FROM ratings r JOIN ({MOVIE_STATS_SQL}) s ON r.movieId IS NOT DISTINCT FROM s.movieId
+"""
+MOVIE_RATING_STATS_SQL = MOVIE_STATS_SQL
+TOP_RATED_REPORT_SQL = TOP_RATED_SQL
+MOVIE_RANK_BY_MEAN_SQL = f"""
+SELECT row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, movieId ASC NULLS LAST) AS position,
+       movieId, cnt_ratings, avg_rating
+FROM ({MOVIE_STATS_SQL}) WHERE cnt_ratings > 10
+"""
+MOST_RATED_MOVIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY cnt_ratings DESC, movieId) AS INTEGER) AS position, movieId, cnt_ratings
+FROM (SELECT movieId, count(*) AS cnt_ratings FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId)
+ORDER BY position LIMIT 10
+"""
+USER_RATING_STATS_SQL = """
+SELECT userId, count(*) AS n_ratings, count(DISTINCT movieId) AS n_movies, avg(rating) AS avg_rating,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM ratings GROUP BY userId
+"""
+RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n_rows, count(DISTINCT userId) AS n_users FROM ratings GROUP BY rating"
+RATINGS_PER_DAY_SQL = f"""
+SELECT {utc_day_sql('timestamp')} AS day, count(*) AS n_ratings, count(DISTINCT userId) AS n_users, avg(rating) AS avg_rating
+FROM ratings GROUP BY 1
+"""
+MOVIE_MONTHLY_RATINGS_SQL = f"""
+SELECT movieId, CAST(date_trunc('month', {utc_day_sql('timestamp')}) AS DATE) AS month,
+       count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings GROUP BY 1, 2
+"""
+TOP_RATED_PER_YEAR_SQL = f"""
+SELECT year, CAST(position AS INTEGER) AS position, movieId, cnt_ratings, avg_rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY avg_rating DESC NULLS LAST, movieId ASC NULLS LAST) AS position
+  FROM (SELECT CAST(year({utc_day_sql('timestamp')}) AS INTEGER) AS year, movieId, count(*) AS cnt_ratings,
+               avg(rating) AS avg_rating
+        FROM ratings WHERE timestamp IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 10)
+) WHERE position <= 10
+"""
+TOP_RATED_TITLES_SQL = f"""
+SELECT t.position, t.movieId, c.title, t.cnt_ratings, t.avg_rating
+FROM ({TOP_RATED_SQL}) t
+LEFT JOIN (SELECT DISTINCT CAST({lenient_int_sql('movieId')} AS BIGINT) AS id, {clean_text_sql('title')} AS title FROM movies) c
+  ON t.movieId = c.id
+"""
+APPROX_MEDIAN_RATING_EXACT_SQL = """
+SELECT movieId, count(*) AS n_rated, quantile_disc(rating, 0.5) AS median
+FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY movieId
+"""
+GENRE_RATING_STATS_SQL = f"""
+SELECT p.genre, count(*) AS n_ratings, count(DISTINCT r.movieId) AS n_movies, avg(r.rating) AS avg_rating
+FROM ratings r JOIN ({GENRE_PAIRS_SQL}) p ON r.movieId = p.movieId GROUP BY p.genre
+"""
+TOP_RATED_PER_GENRE_SQL = f"""
+SELECT genre, CAST(position AS INTEGER) AS position, movieId, cnt_ratings, avg_rating FROM (
+  SELECT p.genre, s.*, row_number() OVER (PARTITION BY p.genre ORDER BY s.avg_rating DESC NULLS LAST, s.movieId) AS position
+  FROM ({MOVIE_STATS_SQL}) s JOIN ({GENRE_PAIRS_SQL}) p ON s.movieId = p.movieId
+  WHERE s.cnt_ratings > 10
+) WHERE position <= 10
+"""
+MOVIES_PER_GENRE_SQL = f"""
+SELECT genre, count(DISTINCT id) AS n_movies, count(*) AS n_listings FROM (
+  SELECT {lenient_int_sql('movieId')} AS id, {clean_text_sql('tok')} AS genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS tok FROM movies WHERE genres IS NOT NULL)
+) WHERE genre IS NOT NULL GROUP BY genre
+"""
+USER_GENRE_PROFILE_SQL = f"""
+SELECT r.userId, p.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN ({GENRE_PAIRS_SQL}) p ON r.movieId = p.movieId GROUP BY 1, 2
+"""
+GENRE_TREND_BY_YEAR_SQL = f"""
+SELECT p.genre, CAST(year({utc_day_sql('r.timestamp')}) AS INTEGER) AS year, count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN ({GENRE_PAIRS_SQL}) p ON r.movieId = p.movieId WHERE r.timestamp IS NOT NULL GROUP BY 1, 2
+"""
+CATALOGUE_DUPLICATE_IDS_SQL = f"""
+SELECT id, count(*) AS n_listings, count(DISTINCT title) AS n_titles FROM (
+  SELECT {lenient_int_sql('movieId')} AS id, {clean_text_sql('title')} AS title FROM movies
+) WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+ORPHAN_RATINGS_SQL = f"""
+SELECT movieId, count(*) AS n_ratings, count(DISTINCT userId) AS n_users FROM ratings
+WHERE movieId IS NOT NULL AND movieId NOT IN (
+  SELECT id FROM (SELECT CAST({lenient_int_sql('movieId')} AS BIGINT) AS id FROM movies) WHERE id IS NOT NULL)
+GROUP BY movieId
+"""
+MOVIE_TAG_COUNTS_SQL = f"""
+SELECT movieId, tag, count(*) AS n_rows, count(DISTINCT userId) AS n_users
+FROM (SELECT movieId, userId, {clean_text_sql('tag')} AS tag FROM tags) WHERE tag IS NOT NULL GROUP BY 1, 2
+"""

@@ -94,14 +94,16 @@ def merge_rows(
     on: Sequence[str] | Mapping[str, str],
     update_map: Mapping[str, str] | None = None,
     insert_map: Mapping[str, str] | None = None,
+    changed_flag: str | None = None,
 ) -> DataFrame:
     """The target after merging ``updates`` (see the module notes for the rules).
 
     ``on`` is a list of shared key names or a ``{target: batch}`` name map.
     ``update_map`` and ``insert_map`` map target columns to batch columns.
     Values are cast to the target's types and the target's column order and
-    names are kept. This function does not check for ambiguous matches; use
-    :func:`assert_unambiguous` first (the stored-table upsert does).
+    names are kept. With ``changed_flag`` a boolean column of that name marks
+    updated and inserted rows. This function does not check for ambiguous
+    matches; use :func:`assert_unambiguous` first (the stored-table upsert does).
     """
     pairs, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
     types = {f.name: f.dataType for f in target.schema.fields}
@@ -124,7 +126,8 @@ def merge_rows(
                 else target[c]
             ).alias(c)
             for c in target.columns
-        ]
+        ],
+        *([matched.alias(changed_flag)] if changed_flag else []),
     )
 
     target_keys = target.select(*[F.col(t).alias(prefix + s) for t, s in pairs])
@@ -135,6 +138,14 @@ def merge_rows(
         *[
             (F.col(prefix + insert_map[c]).cast(types[c]) if c in insert_map else F.lit(None).cast(types[c])).alias(c)
             for c in target.columns
-        ]
+        ],
+        *([F.lit(True).alias(changed_flag)] if changed_flag else []),
     )
     return kept.unionByName(inserted)
+
+
+def matched_target_rows(target: DataFrame, updates: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Target rows whose key equals some batch row's key."""
+    pairs = _key_pairs(on)
+    keys = updates.select(*[F.col(s).alias(t) for t, s in pairs])
+    return target.join(keys, [t for t, _ in pairs], "left_semi")

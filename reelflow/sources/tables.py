@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow.context import has_data_files, list_dirs, new_run_dir, path_exists, qualified, remove_own_dir
-from reelflow.operators.merge import MergeError, assert_unambiguous, merge_rows, plan_maps
+from reelflow.operators.merge import MergeError, assert_unambiguous, matched_target_rows, merge_rows, plan_maps
 from reelflow.sources.files import write_files
 
 
@@ -179,8 +180,11 @@ def upsert_table(
        :class:`MergeError` naming it);
     2. a stored row matching several batch rows raises :class:`MergeError`;
     3. the merged rows are written to a staging folder in the shared folder;
-    4. the stored files are replaced from the staging copy, keeping the
-       table's partitioning, and the staging folder is removed;
+    4. the stored files are replaced from the staging copy and the staging
+       folder is removed. In a partitioned table only the touched partitions
+       are rewritten: those holding a matched row and those receiving a
+       changed or inserted row. If a touched partition would end up empty,
+       the whole table is rewritten instead (an overwrite removes its files);
     5. a registered name gets its partitions brought up to date.
 
     Steps 1-3 never touch the stored table. The merge adds no columns.
@@ -195,14 +199,76 @@ def upsert_table(
     target = read_table(spark, path)
     plan_maps(target, updates, on, update_map, insert_map)
     assert_unambiguous(target, updates, on)
-    merged = merge_rows(target, updates, on, update_map, insert_map)
+    parts = partition_columns(spark, path)
+    if parts:
+        _merge_touched_partitions(spark, target, updates, path, parts, on, update_map, insert_map)
+    else:
+        _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, [])
+    if table_name:
+        register_table(spark, table_name, path)
+    return False
+
+
+def _null_safe_semi(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return left.join(right, cond, "left_semi")
 
-    stored_parts = partition_columns(spark, path)
+
+def _replace_from_staging(
+    spark: SparkSession, rows: DataFrame, target: DataFrame, path: str, parts: Sequence[str], dynamic: bool = False
+) -> None:
+    """Write ``rows`` to a staging folder, then overwrite the table (or its written partitions) from it."""
     staging = new_run_dir(spark, "merge-staging")
-    write_files(merged, "table", staging, stored_parts, "error")
+    write_files(rows.select(*target.columns), "table", staging, parts, "error")
     staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
-    write_files(staged, "table", path, stored_parts, "overwrite")
+    options = {"partitionOverwriteMode": "dynamic"} if dynamic else None
+    write_files(staged, "table", path, parts, "overwrite", options)
+    remove_own_dir(spark, staging)
+
+
+def _merge_touched_partitions(
+    spark: SparkSession,
+    target: DataFrame,
+    updates: DataFrame,
+    path: str,
+    parts: Sequence[str],
+    on: Sequence[str] | Mapping[str, str],
+    update_map: Mapping[str, str] | None,
+    insert_map: Mapping[str, str] | None,
+) -> None:
+    """Merge and rewrite only the partitions the merge changes.
+
+    Touched partitions are those holding a matched stored row and those the
+    batch's rows are mapped into (one row per partition value, so the list
+    stays small). Every key matched anywhere lives in a touched partition, so
+    merging the touched partitions alone gives the same rows there; the
+    scan of the other partitions is pruned and their files are left alone.
+    """
+    _, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
+    types = {f.name: f.dataType for f in target.schema.fields}
+    old_homes = matched_target_rows(target, updates, on).select(*parts)
+    new_homes = []
+    for mapping in (update_map, insert_map):
+        new_homes.append(
+            updates.select(
+                *[(F.col(mapping[p]) if p in mapping else F.lit(None)).cast(types[p]).alias(p) for p in parts]
+            )
+        )
+    touched = old_homes.unionByName(new_homes[0]).unionByName(new_homes[1]).distinct().checkpoint(eager=True)
+    scope = _null_safe_semi(target, touched, parts)
+    merged = merge_rows(scope, updates, on, update_map, insert_map)
+
+    staging = new_run_dir(spark, "merge-staging")
+    write_files(merged.select(*target.columns), "table", staging, parts, "error")
+    staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
+    existing = _null_safe_semi(touched, target.select(*parts).distinct(), parts)
+    emptied = existing.exceptAll(staged.select(*parts).distinct()).limit(1).count()
+    if emptied:
+        remove_own_dir(spark, staging)
+        _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, parts)
+        return
+    write_files(staged, "table", path, parts, "overwrite", {"partitionOverwriteMode": "dynamic"})
     remove_own_dir(spark, staging)
-    if table_name:
-        register_table(spark, table_name, path)
-    return False

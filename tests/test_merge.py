@@ -151,3 +151,28 @@ def test_ignore_and_error_modes(spark, table):
     with pytest.raises(Exception):
         save_table(batch, table, ["run_date"], mode="error")
     assert stored(spark, table) == before
+
+
+def _files(path, partition):
+    import glob
+
+    return sorted(glob.glob(path.replace("file:", "", 1) + f"/run_date={partition}/*.parquet"))
+
+
+def test_only_touched_partitions_are_rewritten(spark, table):
+    untouched = spark.createDataFrame([("9", "90", 1.0, 9, "d0")], "userId string, movieId string, rating float, timestamp bigint, run_date string")
+    save_table(untouched, table, ["run_date"], mode="append")
+    before = _files(table, "d0")
+    load(spark, table, ["userId", "movieId"], "d2")
+    assert _files(table, "d0") == before
+    assert len(stored(spark, table)) == 7
+
+
+def test_emptied_partition_falls_back_to_full_rewrite(spark, scratch):
+    path = f"{scratch}/t"
+    rows = [("d1", "1", "10", 4.0, 100), ("d0", "5", "50", 1.0, 1)]
+    save_table(spark.createDataFrame(rows, SCHEMA).select("userId", "movieId", "rating", "timestamp", "run_date"), path, ["run_date"])
+    batch = spark.createDataFrame([("d2", "1", "10", 4.5, 200)], SCHEMA)
+    upsert_table(batch, path, ["userId", "movieId"])
+    assert [tuple(r) for r in stored(spark, path)] == sorted([("d0", "5", "50", 1.0, 1), ("d2", "1", "10", 4.5, 200)], key=str)
+    assert _files(path, "d1") == []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.context import new_run_dir
 from reelflow.functions.cleaning import parse_instant
 from reelflow.plans.jobs import FIRST_DAY, clean_tags, input_path, load_input
-from reelflow.sources.files import read_csv, read_csv_as_text, read_json, read_parquet, write_csv, write_files
+from reelflow.sources.files import read_csv, read_csv_as_text, read_files, read_json, read_parquet, write_csv, write_files
 
 RATING_COLUMNS = {"userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"}
 
@@ -46,6 +46,26 @@ def ratings_merged_schema_scan(spark: SparkSession, source_dir: str) -> DataFram
     return read_parquet(spark, folder).select("userId", "movieId", "rating", "timestamp", "source")
 
 
+def ratings_in_every_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write ratings as Parquet, CSV, JSON lines and a stored table, read each back.
+
+    Returns the rows read back from every format, tagged with the format, in
+    the original column types; each format must give back the same rows.
+    """
+    run = new_run_dir(spark, "formats")
+    ratings = load_input(spark, source_dir, "ratings")
+    parts = []
+    for fmt in ("parquet", "csv", "json", "table"):
+        folder = f"{run}/{fmt}"
+        write_files(ratings, fmt, folder)
+        back = read_files(spark, fmt, folder)
+        parts.append(_typed(back, RATING_COLUMNS).withColumn("format", F.lit(fmt)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Timestamps in the text export: UTC with microseconds and the zone offset.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -72,6 +92,9 @@ def stage_tags_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference statements (DuckDB): every round trip returns its input unchanged.
 RATINGS_ROUND_TRIP_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings"
 TAGS_ROUND_TRIP_SQL = "SELECT movieId, tag, timestamp, userId FROM tags"
+RATINGS_IN_EVERY_FORMAT_SQL = " UNION ALL ".join(
+    f"SELECT userId, movieId, rating, timestamp, '{fmt}' AS format FROM ratings" for fmt in ("parquet", "csv", "json", "table")
+)
 MERGED_DELIVERIES_SQL = """
 SELECT userId, movieId, rating, timestamp, CAST(NULL AS VARCHAR) AS source FROM ratings
 UNION ALL SELECT userId, movieId, rating, timestamp, source FROM rating_updates

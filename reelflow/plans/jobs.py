@@ -55,6 +55,12 @@ def load_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return read_files(spark, fmt, path)
 
 
+def load_as_text(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A raw export with every column as text, so staging casts each by name from text."""
+    raw = load_input(spark, source_dir, name, fmt)
+    return raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+
+
 def _ordered(df: DataFrame, first: Sequence[str]) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
@@ -104,14 +110,14 @@ def top_rated_frame(ratings: DataFrame, k: int = TOP_RATED_K, more_than: int = T
 def stage_movies(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet", table: str = "default.stage_movies") -> str:
     """Stage the catalogue; overwrite ``<sink>/stage_movies`` and register it."""
     path = f"{sink_dir}/stage_movies"
-    save_and_register(clean_movies(load_input(spark, source_dir, "movies", fmt), run_date), table, path, PARTITION_BY)
+    save_and_register(clean_movies(load_as_text(spark, source_dir, "movies", fmt), run_date), table, path, PARTITION_BY)
     return path
 
 
 def stage_tags(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet", table: str = "default.stage_tags") -> str:
     """Stage the tag export; overwrite ``<sink>/stage_tags`` and register it."""
     path = f"{sink_dir}/stage_tags"
-    save_and_register(clean_tags(load_input(spark, source_dir, "tags", fmt), run_date), table, path, PARTITION_BY)
+    save_and_register(clean_tags(load_as_text(spark, source_dir, "tags", fmt), run_date), table, path, PARTITION_BY)
     return path
 
 
@@ -139,7 +145,7 @@ def stage_ratings(
 def movie_genres(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet") -> str:
     """One row per movie and genre; overwrite ``<sink>/movie_genres``, no catalog entry."""
     path = f"{sink_dir}/movie_genres"
-    save_table(genre_rows(load_input(spark, source_dir, "movies", fmt), run_date), path, PARTITION_BY)
+    save_table(genre_rows(load_as_text(spark, source_dir, "movies", fmt), run_date), path, PARTITION_BY)
     return path
 
 

@@ -84,8 +84,12 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     time count as older than any day. That end state is computed here in a
     single keyed pass instead of one merge per day (thousands of rewrites of
     the whole table). Rows with a NULL user or movie never match in a merge,
-    so each is kept. ``run_date`` is the rating day that set the row. The
-    result is stored partitioned by run_date and read back.
+    so each is kept. ``run_date`` is the rating day that set the row.
+
+    The result is stored clustered by run_date (range-partitioned and sorted,
+    so file and row-group statistics prune date filters) rather than one
+    folder per day: a backfill spans thousands of days, and that many
+    folders would make every write and listing slow. It is read back.
     """
     ratings = _read(spark, source_dir, "ratings")
     order = [F.col("timestamp").desc_nulls_last(), F.col("rating").desc_nulls_last()]
@@ -99,7 +103,8 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
         F.date_format(utc_day("timestamp"), "yyyy-MM-dd").alias("run_date"),
     )
     path = f"{new_run_dir(spark, 'backfill')}/ratings"
-    save_table(table, path, PARTITION_BY)
+    clustered = table.repartitionByRange(*PARTITION_BY).sortWithinPartitions(*PARTITION_BY)
+    save_table(clustered, path)
     return read_table(spark, path)
 
 

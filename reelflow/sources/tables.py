@@ -104,20 +104,36 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 
 def refresh_table(spark: SparkSession, name: str) -> None:
-    """Bring a registered table's partitions and cached metadata up to date."""
-    if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():
+    """Bring a registered table's partitions and cached metadata up to date.
+
+    New partition folders are added to the catalog and entries whose folder
+    is gone are dropped (only catalog entries change, never files).
+    """
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    if any(r["col_name"] == "# Partition Information" for r in info):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        location = _describe(spark, name)["Location"]
-        present = set()
+        location = {r["col_name"]: r["data_type"] for r in info}["Location"]
+        on_disk = set(_partition_specs(spark, location))
         for p in spark.sql(f"SHOW PARTITIONS {name}").collect():
             spec = p[0]
-            if not path_exists(spark, f"{location}/{spec}"):
+            if spec not in on_disk:
                 clause = ", ".join(f"`{k}` = '{v}'" for k, v in (kv.split("=", 1) for kv in spec.split("/")))
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")
-            present.add(spec)
     spark.catalog.refreshTable(name)
 
 
+def _partition_specs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Partition folder specs (``a=1/b=2``) below a table folder, from one listing per level."""
+    specs: list[str] = []
+    for d in list_dirs(spark, path):
+        if "=" not in d or d.startswith(("_", ".")):
+            continue
+        spec = f"{prefix}{d}"
+        deeper = _partition_specs(spark, f"{path}/{d}", f"{spec}/")
+        specs.extend(deeper or [spec])
+    return specs
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register the table stored at ``path`` as ``name`` (``db.table``) if the name is free.
 

@@ -28,7 +28,7 @@ from reelflow.operators.ranking import mean_order, top_k
 from reelflow.operators.reshape import explode_delimited
 from reelflow.operators.stats import group_stats
 from reelflow.sources.files import read_csv_as_text, read_files, write_single_csv
-from reelflow.sources.tables import save_and_register, save_table, upsert_table
+from reelflow.sources.tables import read_table, save_and_register, save_table, upsert_table
 
 MOVIE_TYPES = {"movieId": "int", "title": "string", "genres": "string"}
 TAG_TYPES = {"userId": "int", "movieId": "int", "tag": "string", "timestamp": "timestamp"}
@@ -170,8 +170,6 @@ def daily_run(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str
 
     Returns one row per written dataset with its stored row count.
     """
-    from reelflow.sources.tables import read_table
-
     counts = {
         "stage_movies": read_table(spark, stage_movies(spark, source_dir, sink_dir, run_date, fmt)).count(),
         "stage_tags": read_table(spark, stage_tags(spark, source_dir, sink_dir, run_date, fmt)).count(),

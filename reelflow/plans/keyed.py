@@ -70,6 +70,49 @@ def rating_update_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rating_update_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie, how the next day's delivery re-rates it before the merge.
+
+    Pairs are (export row, delivery row) on the same non-NULL user and movie,
+    as in :func:`rating_update_diff`. n_pairs counts them; n_changed those
+    whose ratings are both present and differ (NaN equals NaN, as in Spark SQL);
+    n_cleared those whose new rating is NULL while the old one is not;
+    n_stale those whose new time is older; mean_change is the mean of new
+    minus old over pairs with both ratings present.
+    """
+    diff = rating_update_diff(spark, source_dir)
+    both = F.col("old_rating").isNotNull() & F.col("new_rating").isNotNull()
+    delta = F.when(both, F.col("new_rating") - F.col("old_rating"))
+    changed = both & ~(F.col("new_rating") == F.col("old_rating"))
+    return diff.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(changed).alias("n_changed"),
+        F.count_if(F.col("new_rating").isNull() & F.col("old_rating").isNotNull()).alias("n_cleared"),
+        F.count_if(F.col("stale")).alias("n_stale"),
+        F.avg(delta).alias("mean_change"),
+    )
+
+
+def delivery_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery channel (NULL is a channel): rows, re-ratings of known pairs, new pairs, NULL ratings.
+
+    A delivery row re-rates when its non-NULL (user, movie) occurs in the
+    export. The export's keys are reduced to distinct pairs first, so the
+    join never multiplies delivery rows.
+    """
+    known = _keyed(_read(spark, source_dir, "ratings")).select(*KEYS).distinct().withColumn("known", F.lit(True))
+    delivered = _read(spark, source_dir, "rating_updates")
+    flagged = delivered.join(known, list(KEYS), "left")
+    is_known = F.col("known").isNotNull()
+    return flagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(is_known).alias("n_rerated"),
+        F.count_if(~is_known & F.col("userId").isNotNull() & F.col("movieId").isNotNull()).alias("n_new_pairs"),
+        F.count_if(F.col("userId").isNull() | F.col("movieId").isNull()).alias("n_unkeyed"),
+        F.count_if(F.col("rating").isNull()).alias("n_null_ratings"),
+    )
+
+
 def duplicate_rating_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings rows delivered more than once, with their number of copies."""
     return repeated_rows(_read(spark, source_dir, "ratings"))
@@ -135,3 +178,23 @@ DUPLICATE_RATING_ROWS_SQL = """
 SELECT userId, movieId, rating, timestamp, count(*) AS n_copies FROM ratings
 GROUP BY ALL HAVING count(*) >= 2
 """
+RATING_UPDATE_SUMMARY_SQL = f"""
+SELECT movieId, count(*) AS n_pairs,
+       count(*) FILTER (WHERE old_rating IS NOT NULL AND new_rating IS NOT NULL
+                        AND NOT (new_rating = old_rating)) AS n_changed,
+       count(*) FILTER (WHERE new_rating IS NULL AND old_rating IS NOT NULL) AS n_cleared,
+       count(*) FILTER (WHERE stale) AS n_stale,
+       avg(new_rating - old_rating) AS mean_change
+FROM ({RATING_UPDATE_DIFF_SQL}) GROUP BY movieId
+"""
+DELIVERY_SOURCE_PROFILE_SQL = """
+SELECT d.source, count(*) AS n_rows,
+       count(*) FILTER (WHERE k.userId IS NOT NULL) AS n_rerated,
+       count(*) FILTER (WHERE k.userId IS NULL AND d.userId IS NOT NULL AND d.movieId IS NOT NULL) AS n_new_pairs,
+       count(*) FILTER (WHERE d.userId IS NULL OR d.movieId IS NULL) AS n_unkeyed,
+       count(*) FILTER (WHERE d.rating IS NULL) AS n_null_ratings
+FROM rating_updates d
+LEFT JOIN (SELECT DISTINCT userId, movieId FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL) k
+  ON d.userId = k.userId AND d.movieId = k.movieId
+GROUP BY d.source
+"""

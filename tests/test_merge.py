@@ -176,3 +176,10 @@ def test_emptied_partition_falls_back_to_full_rewrite(spark, scratch):
     upsert_table(batch, path, ["userId", "movieId"])
     assert [tuple(r) for r in stored(spark, path)] == sorted([("d0", "5", "50", 1.0, 1), ("d2", "1", "10", 4.5, 200)], key=str)
     assert _files(path, "d1") == []
+
+
+def test_reading_one_run_date_prunes_partitions(spark, sf001):
+    from reelflow.plans.loads import ratings_changed_on_next_day
+
+    plan = ratings_changed_on_next_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan and "= 2024-06-02)]" in plan

@@ -29,6 +29,8 @@ CASES = [
     (keyed.current_ratings, keyed.CURRENT_RATINGS_SQL),
     (keyed.rating_update_diff, keyed.RATING_UPDATE_DIFF_SQL),
     (keyed.duplicate_rating_rows, keyed.DUPLICATE_RATING_ROWS_SQL),
+    (keyed.rating_update_summary, keyed.RATING_UPDATE_SUMMARY_SQL),
+    (keyed.delivery_source_profile, keyed.DELIVERY_SOURCE_PROFILE_SQL),
     (quality.ratings_quarantine, quality.RATINGS_QUARANTINE_SQL),
     (quality.movies_bad_ids, quality.MOVIES_BAD_IDS_SQL),
     (interchange.ratings_csv_round_trip, interchange.RATINGS_ROUND_TRIP_SQL),

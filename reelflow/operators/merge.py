@@ -143,9 +143,3 @@ def merge_rows(
     )
     return kept.unionByName(inserted)
 
-
-def matched_target_rows(target: DataFrame, updates: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Target rows whose key equals some batch row's key."""
-    pairs = _key_pairs(on)
-    keys = updates.select(*[F.col(s).alias(t) for t, s in pairs])
-    return target.join(keys, [t for t, _ in pairs], "left_semi")

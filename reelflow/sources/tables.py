@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow.context import has_data_files, list_dirs, new_run_dir, path_exists, qualified, remove_own_dir
-from reelflow.operators.merge import MergeError, assert_unambiguous, matched_target_rows, merge_rows, plan_maps
+from reelflow.operators.merge import MergeError, assert_unambiguous, merge_rows, plan_maps
 from reelflow.sources.files import write_files
 
 
@@ -214,11 +214,11 @@ def upsert_table(
 
     target = read_table(spark, path)
     plan_maps(target, updates, on, update_map, insert_map)
-    assert_unambiguous(target, updates, on)
     parts = partition_columns(spark, path)
     if parts:
         _merge_touched_partitions(spark, target, updates, path, parts, on, update_map, insert_map)
     else:
+        assert_unambiguous(target, updates, on)
         _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, [])
     if table_name:
         register_table(spark, table_name, path)
@@ -257,31 +257,49 @@ def _merge_touched_partitions(
 ) -> None:
     """Merge and rewrite only the partitions the merge changes.
 
-    Touched partitions are those holding a matched stored row and those the
-    batch's rows are mapped into (one row per partition value, so the list
-    stays small). Every key matched anywhere lives in a touched partition, so
-    merging the touched partitions alone gives the same rows there; the
-    scan of the other partitions is pruned and their files are left alone.
+    One join of the stored keys (and partition values) with the batch's key
+    counts finds the matched stored rows: it serves both the check for
+    ambiguous matches and the list of partitions holding matched rows.
+    Touched partitions are those plus the partitions the batch's rows are
+    mapped into. Every key matched anywhere lives in a touched partition, so
+    merging the touched partitions alone gives the same rows there; the scan
+    of other partitions is pruned and their files are left alone. Only a
+    partition that held matched rows can end up empty; if one does, the whole
+    table is rewritten instead, since a partition overwrite would keep it.
     """
-    _, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
+    pairs, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
+    keys = [t for t, _ in pairs]
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    batch_keys = (
+        updates.select(*[F.col(s_).alias(t) for t, s_ in pairs])
+        .where(present)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+    )
+    hits = target.select(*keys, *parts).join(batch_keys, keys).checkpoint(eager=True)
+    clash = hits.where(F.col("__copies") > 1).select(*keys).limit(1).collect()
+    if clash:
+        raise MergeError(f"a target row matches several batch rows, for example key {clash[0].asDict()}")
+
     types = {f.name: f.dataType for f in target.schema.fields}
-    old_homes = matched_target_rows(target, updates, on).select(*parts)
-    new_homes = []
+    old_homes = hits.select(*parts).distinct()
+    touched = old_homes
     for mapping in (update_map, insert_map):
-        new_homes.append(
+        touched = touched.unionByName(
             updates.select(
                 *[(F.col(mapping[p]) if p in mapping else F.lit(None)).cast(types[p]).alias(p) for p in parts]
             )
         )
-    touched = old_homes.unionByName(new_homes[0]).unionByName(new_homes[1]).distinct().checkpoint(eager=True)
+    touched = touched.distinct().checkpoint(eager=True)
     scope = _null_safe_semi(target, touched, parts)
     merged = merge_rows(scope, updates, on, update_map, insert_map)
 
     staging = new_run_dir(spark, "merge-staging")
     write_files(merged.select(*target.columns), "table", staging, parts, "error")
     staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
-    existing = _null_safe_semi(touched, target.select(*parts).distinct(), parts)
-    emptied = existing.exceptAll(staged.select(*parts).distinct()).limit(1).count()
+    emptied = old_homes.exceptAll(staged.select(*parts).distinct()).limit(1).count()
     if emptied:
         remove_own_dir(spark, staging)
         _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, parts)

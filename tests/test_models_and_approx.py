@@ -102,3 +102,23 @@ def test_recommendations_are_unseen_and_complete(spark):
         per_user[r.userId].append(r.position)
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in per_user.values())
     assert all(len(p) == 3 for u, p in per_user.items() if u != 1)
+
+
+def test_als_beats_the_mean_on_held_out_low_rank_ratings(spark):
+    from reelflow.operators.factorization import fit_als
+
+    # Made-up ratings from a rank-2 taste model with a little noise.
+    rng = np.random.default_rng(7)
+    users, items = rng.normal(size=(120, 2)), rng.normal(size=(80, 2))
+    rows = [
+        (u, i, float(np.clip(3.0 + users[u] @ items[i] + rng.normal(scale=0.2), 0.5, 5.0)))
+        for u in range(120) for i in range(80) if rng.random() < 0.5
+    ]
+    df = spark.createDataFrame(rows, "userId int, movieId int, rating double")
+    held = F.abs(F.xxhash64("userId", "movieId")) % 5 == 0
+    train, test = df.where(~held), df.where(held)
+    mean = train.agg(F.avg("rating")).first()[0]
+    predicted = fit_als(train, rank=4, max_iter=15, reg=0.05).transform(test)
+    rmse = predicted.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
+    baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    assert rmse < 0.5 * baseline

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelflow.context import new_run_dir
 from reelflow.functions.cleaning import id_text, to_float32, utc_day
-from reelflow.operators.keyed import latest_per_key, repeated_rows
+from reelflow.operators.keyed import best_per_key, repeated_rows
 from reelflow.plans.jobs import PARTITION_BY, input_path
 from reelflow.sources.tables import read_table, save_table
 
@@ -25,10 +25,7 @@ def _keyed(df: DataFrame) -> DataFrame:
 def latest_rating_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (user, movie): latest timestamp, then highest rating, with the pair's row count."""
     ratings = _keyed(_read(spark, source_dir, "ratings"))
-    return ratings.groupBy(*KEYS).agg(
-        F.max(F.struct("timestamp", "rating")).alias("__best"),
-        F.count(F.lit(1)).alias("n_rows"),
-    ).select(*KEYS, "__best.rating", "__best.timestamp", "n_rows")
+    return best_per_key(ratings, KEYS, [("timestamp", "desc"), ("rating", "desc")], "n_rows")
 
 
 def current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,13 +40,8 @@ def current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     delivered = _keyed(_read(spark, source_dir, "rating_updates")).select(
         *KEYS, "rating", "timestamp", F.lit(True).alias("updated"), "source"
     )
-    order = [
-        F.col("updated").desc(),
-        F.col("timestamp").desc_nulls_last(),
-        F.col("rating").desc_nulls_last(),
-        F.col("source").asc_nulls_last(),
-    ]
-    return latest_per_key(base.unionByName(delivered), KEYS, order)
+    order = [("updated", "desc"), ("timestamp", "desc"), ("rating", "desc"), ("source", "asc")]
+    return best_per_key(base.unionByName(delivered), KEYS, order)
 
 
 def rating_update_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,8 +127,7 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     folders would make every write and listing slow. It is read back.
     """
     ratings = _read(spark, source_dir, "ratings")
-    order = [F.col("timestamp").desc_nulls_last(), F.col("rating").desc_nulls_last()]
-    latest = latest_per_key(_keyed(ratings), KEYS, order)
+    latest = best_per_key(_keyed(ratings), KEYS, [("timestamp", "desc"), ("rating", "desc")])
     unkeyed = ratings.where(F.col("userId").isNull() | F.col("movieId").isNull())
     table = latest.unionByName(unkeyed).select(
         id_text("userId").alias("userId"),

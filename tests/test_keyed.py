@@ -59,3 +59,37 @@ def test_backfill_equals_replay(spark, odd_dir):
     )
     got = sorted((_norm(*r) for r in ratings_backfill_by_day(spark, odd_dir).collect()), key=str)
     assert got == want
+
+
+def test_best_per_key_equals_a_sorted_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from reelflow.operators.keyed import best_per_key
+
+    # Made-up rows; key 0 holds a third of them, with NULL, NaN and extreme values.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        k = 0 if i % 3 == 0 else rng.randint(1, 40)
+        ts = rng.choice([None, rng.randint(-5, 5), 2**63 - 1, -(2**63)])
+        r = rng.choice([None, float("nan"), 0.5, 1.0, 3.25, -1.0, 5.0])
+        rows.append((k, ts, r, rng.choice([None, "app", "web", "a"]), rng.choice([True, False])))
+    df = spark.createDataFrame(rows, "k int, ts bigint, r double, s string, u boolean")
+    order = [("u", "desc"), ("ts", "desc"), ("r", "desc"), ("s", "asc")]
+    window = Window.partitionBy("k").orderBy(
+        F.col("u").desc(), F.col("ts").desc_nulls_last(), F.col("r").desc_nulls_last(), F.col("s").asc_nulls_last()
+    )
+    expected = (
+        df.withColumn("pick", F.row_number().over(window))
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
+        .where("pick = 1")
+        .select("k", "ts", "r", "s", "u", "n")
+    )
+
+    def norm(frame):
+        return sorted(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in frame.collect())
+
+    assert norm(best_per_key(df, ["k"], order, "n")) == norm(expected)

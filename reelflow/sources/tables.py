@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,12 +225,23 @@ def upsert_table(
     return False
 
 
-def _null_safe_semi(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left_semi")
+def _partition_filter(parts: Sequence[str], values: Sequence) -> Column:
+    """A predicate true exactly for rows in the listed partitions (NULL values included)."""
+    if not values:
+        return F.lit(False)
+    if len(parts) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(parts[0]).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(parts[0]).isNull()
+        return cond
+    cond = F.lit(False)
+    for v in values:
+        match = F.lit(True)
+        for name, value in zip(parts, v):
+            match = match & F.col(name).eqNullSafe(F.lit(value))
+        cond = cond | match
+    return cond
 
 
 def _replace_from_staging(
@@ -293,7 +304,9 @@ def _merge_touched_partitions(
             )
         )
     touched = touched.distinct().checkpoint(eager=True)
-    scope = _null_safe_semi(target, touched, parts)
+    # One row per touched partition value, at most the table's partition
+    # count: applied as a literal filter, it prunes the scan to those folders.
+    scope = target.where(_partition_filter(parts, touched.collect()))
     merged = merge_rows(scope, updates, on, update_map, insert_map)
 
     staging = new_run_dir(spark, "merge-staging")

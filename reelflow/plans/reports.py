@@ -36,8 +36,9 @@ from reelflow.plans.jobs import TOP_RATED_K, TOP_RATED_MIN_ROWS, input_path, top
 
 # Relative standard deviation of the distinct-rater sketch (HyperLogLog++).
 DISTINCT_RSD = 0.02
-# Accuracy of the approximate median: rank error at most n / accuracy.
-MEDIAN_ACCURACY = 10_000
+# Accuracy of the approximate median: rank error at most n / accuracy, a tenth of
+# the 1% of n a median estimate may be off by.
+MEDIAN_ACCURACY = 1_000
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

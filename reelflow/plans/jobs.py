@@ -47,6 +47,11 @@ def input_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw Parquet export of a source folder, with its stored types."""
+    return spark.read.parquet(input_path(source_dir, name))
+
+
 def load_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A raw export; CSV is read with every column as text, bound by header name."""
     path = input_path(source_dir, name, fmt)

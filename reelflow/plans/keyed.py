@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from reelflow.context import new_run_dir
 from reelflow.functions.cleaning import id_text, to_float32, utc_day
 from reelflow.operators.keyed import best_per_key, repeated_rows
-from reelflow.plans.jobs import PARTITION_BY, input_path
+from reelflow.plans.jobs import PARTITION_BY, read_export
 from reelflow.sources.tables import read_table, save_table
 
 KEYS = ("userId", "movieId")
 
 
-def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(source_dir, name))
-
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
@@ -24,7 +21,7 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def latest_rating_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (user, movie): latest timestamp, then highest rating, with the pair's row count."""
-    ratings = _keyed(_read(spark, source_dir, "ratings"))
+    ratings = _keyed(read_export(spark, source_dir, "ratings"))
     return best_per_key(ratings, KEYS, [("timestamp", "desc"), ("rating", "desc")], "n_rows")
 
 
@@ -34,10 +31,10 @@ def current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     Within the winning table: latest timestamp, then highest rating, then the
     least source.
     """
-    base = _keyed(_read(spark, source_dir, "ratings")).select(
+    base = _keyed(read_export(spark, source_dir, "ratings")).select(
         *KEYS, "rating", "timestamp", F.lit(False).alias("updated"), F.lit(None).cast("string").alias("source")
     )
-    delivered = _keyed(_read(spark, source_dir, "rating_updates")).select(
+    delivered = _keyed(read_export(spark, source_dir, "rating_updates")).select(
         *KEYS, "rating", "timestamp", F.lit(True).alias("updated"), "source"
     )
     order = [("updated", "desc"), ("timestamp", "desc"), ("rating", "desc"), ("source", "asc")]
@@ -46,10 +43,10 @@ def current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rating_update_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Old and new values for every (export row, delivery row) pair on the same key."""
-    old = _keyed(_read(spark, source_dir, "ratings")).select(
+    old = _keyed(read_export(spark, source_dir, "ratings")).select(
         *KEYS, F.col("rating").alias("old_rating"), F.col("timestamp").alias("old_timestamp")
     )
-    new = _keyed(_read(spark, source_dir, "rating_updates")).select(
+    new = _keyed(read_export(spark, source_dir, "rating_updates")).select(
         *KEYS, F.col("rating").alias("new_rating"), F.col("timestamp").alias("new_timestamp")
     )
     return old.join(new, list(KEYS)).select(
@@ -92,8 +89,8 @@ def delivery_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     export. The export's keys are reduced to distinct pairs first, so the
     join never multiplies delivery rows.
     """
-    known = _keyed(_read(spark, source_dir, "ratings")).select(*KEYS).distinct().withColumn("known", F.lit(True))
-    delivered = _read(spark, source_dir, "rating_updates")
+    known = _keyed(read_export(spark, source_dir, "ratings")).select(*KEYS).distinct().withColumn("known", F.lit(True))
+    delivered = read_export(spark, source_dir, "rating_updates")
     flagged = delivered.join(known, list(KEYS), "left")
     is_known = F.col("known").isNotNull()
     return flagged.groupBy("source").agg(
@@ -107,7 +104,7 @@ def delivery_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_rating_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings rows delivered more than once, with their number of copies."""
-    return repeated_rows(_read(spark, source_dir, "ratings"))
+    return repeated_rows(read_export(spark, source_dir, "ratings"))
 
 
 def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +123,7 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     folder per day: a backfill spans thousands of days, and that many
     folders would make every write and listing slow. It is read back.
     """
-    ratings = _read(spark, source_dir, "ratings")
+    ratings = read_export(spark, source_dir, "ratings")
     latest = best_per_key(_keyed(ratings), KEYS, [("timestamp", "desc"), ("rating", "desc")])
     unkeyed = ratings.where(F.col("userId").isNull() | F.col("movieId").isNull())
     table = latest.unionByName(unkeyed).select(

@@ -32,7 +32,7 @@ from reelflow.plans.reference_sql import (
     lenient_int_sql,
     utc_day_sql,
 )
-from reelflow.plans.jobs import TOP_RATED_K, TOP_RATED_MIN_ROWS, input_path, top_rated_frame
+from reelflow.plans.jobs import TOP_RATED_K, TOP_RATED_MIN_ROWS, read_export, top_rated_frame
 
 # Relative standard deviation of the distinct-rater sketch (HyperLogLog++).
 DISTINCT_RSD = 0.02
@@ -41,13 +41,10 @@ DISTINCT_RSD = 0.02
 MEDIAN_ACCURACY = 1_000
 
 
-def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(source_dir, name))
-
 
 def ratings_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw ratings export."""
-    return _read(spark, source_dir, "ratings")
+    return read_export(spark, source_dir, "ratings")
 
 
 def _movie_sums(ratings: DataFrame, *keys: str) -> DataFrame:
@@ -150,7 +147,7 @@ def top_rated_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalogue_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (movieId, cleaned title) listings of the catalogue."""
-    movies = _read(spark, source_dir, "movies")
+    movies = read_export(spark, source_dir, "movies")
     return movies.select(
         lenient_int("movieId").cast("bigint").alias("listed_id"),
         null_if_sentinel("title").alias("title"),
@@ -191,7 +188,7 @@ def approx_median_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def movie_genre_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (movieId bigint, genre) pairs of the catalogue."""
-    pairs = genre_pairs(_read(spark, source_dir, "movies"))
+    pairs = genre_pairs(read_export(spark, source_dir, "movies"))
     return pairs.select(F.col("movieId").cast("bigint").alias("movieId"), "genre")
 
 
@@ -217,7 +214,7 @@ def top_rated_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def movies_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct catalogue ids and listings per cleaned genre token."""
-    movies = _read(spark, source_dir, "movies").select("movieId", "genres")
+    movies = read_export(spark, source_dir, "movies").select("movieId", "genres")
     tokens = explode_delimited(movies, "genres").select(
         lenient_int("movieId").alias("id"), null_if_sentinel("genres").alias("genre")
     )
@@ -251,7 +248,7 @@ def genre_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalogue_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids listed in two or more catalogue rows, with listings and distinct titles."""
-    movies = _read(spark, source_dir, "movies")
+    movies = read_export(spark, source_dir, "movies")
     listed = movies.select(lenient_int("movieId").alias("id"), null_if_sentinel("title").alias("title"))
     return (
         listed.where(F.col("id").isNotNull())
@@ -269,13 +266,13 @@ def orphan_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("userId").alias("n_users"))
     )
-    catalogue = _read(spark, source_dir, "movies").select(lenient_int("movieId").cast("bigint").alias("movieId"))
+    catalogue = read_export(spark, source_dir, "movies").select(lenient_int("movieId").cast("bigint").alias("movieId"))
     return per_movie.join(catalogue.where(F.col("movieId").isNotNull()), "movieId", "left_anti")
 
 
 def movie_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct users per movie and exact (sentinel-cleaned) tag."""
-    tags = _read(spark, source_dir, "tags").withColumn("tag", null_if_sentinel("tag"))
+    tags = read_export(spark, source_dir, "tags").withColumn("tag", null_if_sentinel("tag"))
     return (
         tags.where(F.col("tag").isNotNull())
         .groupBy("movieId", "tag")
@@ -285,7 +282,7 @@ def movie_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalized_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag rows with the tag normalized; empty and 'null' tags dropped."""
-    tags = _read(spark, source_dir, "tags").where(F.col("tag").isNotNull())
+    tags = read_export(spark, source_dir, "tags").where(F.col("tag").isNotNull())
     normalized = tags.withColumn("tag", normalize_tag("tag"))
     return normalized.where(~F.col("tag").isin("", "null"))
 

@@ -244,15 +244,12 @@ def _partition_filter(parts: Sequence[str], values: Sequence) -> Column:
     return cond
 
 
-def _replace_from_staging(
-    spark: SparkSession, rows: DataFrame, target: DataFrame, path: str, parts: Sequence[str], dynamic: bool = False
-) -> None:
-    """Write ``rows`` to a staging folder, then overwrite the table (or its written partitions) from it."""
+def _replace_from_staging(spark: SparkSession, rows: DataFrame, target: DataFrame, path: str, parts: Sequence[str]) -> None:
+    """Write ``rows`` to a staging folder, then overwrite the whole table from it."""
     staging = new_run_dir(spark, "merge-staging")
     write_files(rows.select(*target.columns), "table", staging, parts, "error")
     staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
-    options = {"partitionOverwriteMode": "dynamic"} if dynamic else None
-    write_files(staged, "table", path, parts, "overwrite", options)
+    write_files(staged, "table", path, parts, "overwrite")
     remove_own_dir(spark, staging)
 
 
@@ -303,10 +300,9 @@ def _merge_touched_partitions(
                 *[(F.col(mapping[p]) if p in mapping else F.lit(None)).cast(types[p]).alias(p) for p in parts]
             )
         )
-    touched = touched.distinct().checkpoint(eager=True)
     # One row per touched partition value, at most the table's partition
     # count: applied as a literal filter, it prunes the scan to those folders.
-    scope = target.where(_partition_filter(parts, touched.collect()))
+    scope = target.where(_partition_filter(parts, touched.distinct().collect()))
     merged = merge_rows(scope, updates, on, update_map, insert_map)
 
     staging = new_run_dir(spark, "merge-staging")

@@ -122,3 +122,16 @@ def test_als_beats_the_mean_on_held_out_low_rank_ratings(spark):
     rmse = predicted.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert rmse < 0.5 * baseline
+
+
+def test_recommendations_skip_every_rated_movie(spark, data_dir):
+    from reelflow.plans.models import als_recommendations
+
+    path = f"{data_dir}/sf0.001"
+    rated = {(r["userId"], r["movieId"]) for r in _ratings(path) if r["userId"] is not None and r["movieId"] is not None}
+    got = als_recommendations(spark, path).collect()
+    assert got and all((r.userId, r.movieId) not in rated for r in got)
+    per_user = defaultdict(list)
+    for r in got:
+        per_user[r.userId].append(r.position)
+    assert all(sorted(p) == list(range(1, len(p) + 1)) and len(p) <= 10 for p in per_user.values())

@@ -37,6 +37,7 @@ CASES = [
     (interchange.read_csv_custom_separator, interchange.RATINGS_ROUND_TRIP_SQL),
     (interchange.tags_json_round_trip, interchange.TAGS_ROUND_TRIP_SQL),
     (interchange.ratings_merged_schema_scan, interchange.MERGED_DELIVERIES_SQL),
+    (interchange.ratings_in_every_format, interchange.RATINGS_IN_EVERY_FORMAT_SQL),
     (loads.staged_movies, loads.STAGED_MOVIES_SQL),
     (loads.movies_staged_from_csv, loads.STAGED_MOVIES_SQL),
     (loads.genre_dataset, loads.GENRE_DATASET_SQL),

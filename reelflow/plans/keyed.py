@@ -134,7 +134,10 @@ def ratings_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
         F.date_format(utc_day("timestamp"), "yyyy-MM-dd").alias("run_date"),
     )
     path = f"{new_run_dir(spark, 'backfill')}/ratings"
-    clustered = table.repartitionByRange(*PARTITION_BY).sortWithinPartitions(*PARTITION_BY)
+    # Range bounds on (run_date, user, movie): a day holding many rows spans
+    # several tasks instead of one.
+    order = [*PARTITION_BY, "userId", "movieId"]
+    clustered = table.repartitionByRange(*order).sortWithinPartitions(*order)
     save_table(clustered, path)
     return read_table(spark, path)
 

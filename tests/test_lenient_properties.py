@@ -28,3 +28,23 @@ def test_matches_legacy_cast_and_sql(spark, texts):
     con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(texts)))
     sql_values = [r[0] for r in con.execute(f"SELECT {lenient_int_sql('v')} FROM t ORDER BY i").fetchall()]
     assert [r.ours for r in rows] == sql_values
+
+
+GENRE_PIECES = st.sampled_from(["Drama", "drama", " Drama", "null", "NULL", " ", "", "|", "||", "Sci-Fi", "(no genres listed)"])
+GENRES = st.one_of(st.none(), st.lists(GENRE_PIECES, max_size=5).map("".join))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["1", " 2", "3.0", "x"]), GENRES), min_size=1, max_size=40))
+def test_genre_rows_match_split_then_clean(spark, rows):
+    from reelflow.plans.jobs import genre_rows
+
+    df = spark.createDataFrame([(m, "t", g) for m, g in rows], "movieId string, title string, genres string")
+    got = sorted(((r.movieId, r.genres) for r in genre_rows(df, "2024-06-01").collect()), key=str)
+    expected = []
+    for movie, genres in rows:
+        if genres is None:
+            continue
+        for token in genres.split("|"):
+            expected.append(({"1": 1, " 2": 2, "3.0": 3}.get(movie), None if token in ("", " ", "null") else token))
+    assert got == sorted(expected, key=str)

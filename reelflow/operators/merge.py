@@ -95,6 +95,7 @@ def merge_rows(
     update_map: Mapping[str, str] | None = None,
     insert_map: Mapping[str, str] | None = None,
     changed_flag: str | None = None,
+    matched_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The target after merging ``updates`` (see the module notes for the rules).
 
@@ -102,8 +103,12 @@ def merge_rows(
     ``update_map`` and ``insert_map`` map target columns to batch columns.
     Values are cast to the target's types and the target's column order and
     names are kept. With ``changed_flag`` a boolean column of that name marks
-    updated and inserted rows. This function does not check for ambiguous
-    matches; use :func:`assert_unambiguous` first (the stored-table upsert does).
+    updated and inserted rows. ``matched_keys`` (target key columns) may
+    replace the target's keys when finding unmatched batch rows; it must hold
+    every target key that equals a batch key, and lets a caller who already
+    joined the keys skip another pass over a large target. This function
+    does not check for ambiguous matches; use :func:`assert_unambiguous`
+    first (the stored-table upsert does).
     """
     pairs, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
     types = {f.name: f.dataType for f in target.schema.fields}
@@ -130,7 +135,8 @@ def merge_rows(
         *([matched.alias(changed_flag)] if changed_flag else []),
     )
 
-    target_keys = target.select(*[F.col(t).alias(prefix + s) for t, s in pairs])
+    key_source = target if matched_keys is None else matched_keys
+    target_keys = key_source.select(*[F.col(t).alias(prefix + s) for t, s in pairs])
     fresh = updates.select(*[F.col(c).alias(prefix + c) for c in batch_cols]).join(
         target_keys, [prefix + s for _, s in pairs], "left_anti"
     )

@@ -303,7 +303,7 @@ def _merge_touched_partitions(
     # One row per touched partition value, at most the table's partition
     # count: applied as a literal filter, it prunes the scan to those folders.
     scope = target.where(_partition_filter(parts, touched.distinct().collect()))
-    merged = merge_rows(scope, updates, on, update_map, insert_map)
+    merged = merge_rows(scope, updates, on, update_map, insert_map, matched_keys=hits.select(*keys))
 
     staging = new_run_dir(spark, "merge-staging")
     write_files(merged.select(*target.columns), "table", staging, parts, "error")

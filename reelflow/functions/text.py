@@ -39,3 +39,19 @@ def _normalize_batch(texts: pd.Series) -> pd.Series:
 def normalize_tag(c: str | Column) -> Column:
     """Case-, spacing- and accent-form-insensitive version of a tag."""
     return _normalize_batch(F.col(c) if isinstance(c, str) else c)
+
+
+def normalize_column_by_vocabulary(df, column: str, normalized: str):
+    """``df`` with ``normalized`` added: the normalized form of ``column``.
+
+    Free-text tags repeat heavily, so the Python normalizer runs once per
+    distinct value (the vocabulary) rather than once per row; the vocabulary
+    is joined back on the raw text, broadcast when the planner finds it
+    small and sort-merge joined otherwise. NULL text gives NULL.
+    """
+    # Marked non-deterministic only so the optimizer keeps it on the
+    # vocabulary: otherwise a filter on its output is copied across the join
+    # equality and the UDF runs again on every row of ``df``.
+    once = _normalize_batch.asNondeterministic()
+    vocabulary = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn(normalized, once(F.col(column)))
+    return df.join(vocabulary, column, "left")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.functions.cleaning import lenient_int, null_if_sentinel, utc_day, utc_month, utc_year
-from reelflow.functions.text import normalize_tag
+from reelflow.functions.text import normalize_column_by_vocabulary
 from reelflow.operators.ranking import count_order, mean_order, top_k, top_k_per_group, with_positions
 from reelflow.operators.reshape import explode_delimited, genre_pairs
 from reelflow.operators.stats import group_stats, with_group_stats
@@ -283,8 +283,10 @@ def movie_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalized_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag rows with the tag normalized; empty and 'null' tags dropped."""
     tags = read_export(spark, source_dir, "tags").where(F.col("tag").isNotNull())
-    normalized = tags.withColumn("tag", normalize_tag("tag"))
-    return normalized.where(~F.col("tag").isin("", "null"))
+    normalized = normalize_column_by_vocabulary(tags, "tag", "__normalized")
+    return normalized.select("userId", "movieId", F.col("__normalized").alias("tag"), "timestamp").where(
+        ~F.col("tag").isin("", "null")
+    )
 
 
 def tag_popularity(spark: SparkSession, source_dir: str) -> DataFrame:

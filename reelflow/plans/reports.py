@@ -6,10 +6,10 @@ returning a lazy DataFrame. Raw values are used as stored: ratings are neither
 range-checked nor deduplicated unless a report says so.
 
 Scale notes. The ratings table is the big one and one movie may hold a large
-share of it. Reports therefore aggregate ratings per movie (or per movie and
-period) *before* joining to the catalogue or the tags, so joins see one row
-per key instead of one per rating, and no report sends a hot key's rows to a
-single task: groupings combine partial results on the map side, top-k per
+share of it. Where the grouping allows, reports aggregate ratings per movie
+(or per movie and period, or per user and movie) *before* joining to the
+catalogue or the tags, so joins see one row per key instead of one per
+rating, and no report sends a hot key's rows to a single task: groupings combine partial results on the map side, top-k per
 group uses Spark's partial WindowGroupLimit, and the full ranking numbers rows
 through range partitions (see :mod:`reelflow.operators.ranking`).
 """

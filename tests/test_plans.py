@@ -36,3 +36,8 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001, query):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(reports.approx_median_rating(spark, sf001))
     assert "PushedFilters: [IsNotNull(movieId), IsNotNull(rating)" in plan
+
+
+def test_tag_normalizer_runs_once_per_distinct_tag(spark, sf001):
+    plan = plan_of(reports.tag_popularity(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1

@@ -10,7 +10,7 @@ READS = [
     (reports.movie_rating_stats, {"struct<movieId:bigint,rating:double>"}),
     (reports.top_rated, {"struct<movieId:bigint,rating:double>"}),
     (reports.genre_rating_stats, {"struct<movieId:bigint,rating:double>", "struct<movieId:string,genres:string>"}),
-    (reports.tag_popularity, {"struct<userId:bigint,movieId:bigint,tag:string>"}),
+    (reports.tag_popularity, {"struct<userId:bigint,movieId:bigint,tag:string>", "struct<tag:string>"}),
     (reports.orphan_ratings, {"struct<userId:bigint,movieId:bigint>", "struct<movieId:string>"}),
     (reports.catalogue_duplicate_ids, {"struct<movieId:string,title:string>"}),
     (keyed.rating_update_diff, {"struct<userId:bigint,movieId:bigint,rating:double,timestamp:bigint>"}),

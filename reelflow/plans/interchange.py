@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelflow.context import new_run_dir
 from reelflow.functions.cleaning import parse_instant
-from reelflow.plans.jobs import FIRST_DAY, clean_tags, input_path, load_input
+from reelflow.plans.jobs import FIRST_DAY, clean_tags, load_input
 from reelflow.sources.files import read_csv, read_csv_as_text, read_files, read_json, read_parquet, write_csv, write_files
 
 RATING_COLUMNS = {"userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"}

@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.factorization import fit_biases, recommend_unseen

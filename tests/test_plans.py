@@ -41,3 +41,8 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_tag_normalizer_runs_once_per_distinct_tag(spark, sf001):
     plan = plan_of(reports.tag_popularity(spark, sf001))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_per_row_movie_stats_use_no_window(spark, sf001):
+    plan = plan_of(reports.ratings_with_movie_stats(spark, sf001))
+    assert "Window" not in plan and "partial_count" in plan

@@ -1,6 +1,5 @@
 """Top-k, per-group top-k and global positions; plan shape of the top-ten report."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

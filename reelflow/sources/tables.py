@@ -70,6 +70,17 @@ def check_append_types(existing: T.StructType, incoming: T.StructType) -> None:
         raise TableError(f"column type conflict: {', '.join(conflicts)}")
 
 
+def check_batch_writable(spark: SparkSession, path: str) -> None:
+    """Refuse batch writes into a folder kept by a streaming file sink.
+
+    Readers of such a folder trust the sink's commit log (``_spark_metadata``)
+    and would not see files a batch job adds, so a batch write there would
+    silently lose or hide rows.
+    """
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise TableError(f"{path} is written by a streaming query; write batches to another table")
+
+
 def save_table(
     df: DataFrame,
     path: str,
@@ -86,6 +97,7 @@ def save_table(
     """
     spark = df.sparkSession
     mode = (mode or "overwrite").lower()
+    check_batch_writable(spark, path)
     if mode == "append" and has_data_files(spark, path):
         check_append_types(stored_schema(spark, path), df.schema)
         stored_parts = partition_columns(spark, path)
@@ -212,6 +224,7 @@ def upsert_table(
         save_and_register(updates, table_name, path, partition_by, mode, options)
         return True
 
+    check_batch_writable(spark, path)
     target = read_table(spark, path)
     plan_maps(target, updates, on, update_map, insert_map)
     parts = partition_columns(spark, path)

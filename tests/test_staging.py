@@ -110,3 +110,17 @@ def test_daily_run_counts(spark, odd_dir):
         "movie_genres": tokens,
         "top_rated": 10,
     }
+
+
+def test_stored_column_order_and_types(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    assert loads.staged_movies(spark, path).dtypes == [
+        ("movieId", "int"), ("title", "string"), ("genres", "string"), ("run_date", "string")
+    ]
+    assert loads.staged_tags(spark, path).dtypes == [
+        ("userId", "int"), ("movieId", "int"), ("tag", "string"), ("timestamp", "timestamp"), ("run_date", "string")
+    ]
+    assert loads.staged_ratings(spark, path).dtypes == [
+        ("userId", "string"), ("movieId", "string"), ("rating", "float"), ("timestamp", "bigint"), ("run_date", "string")
+    ]
+    assert loads.genre_dataset(spark, path).dtypes == loads.staged_movies(spark, path).dtypes

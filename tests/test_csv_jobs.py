@@ -21,3 +21,18 @@ def test_jobs_from_csv_match_parquet(spark, odd_dir):
     reports = [read_csv_as_text(spark, f"{run}/{kind}/top_rated").collect() for kind in ("csv", "parquet")]
     assert [r.movieId for r in reports[0]] == [r.movieId for r in reports[1]]
     assert len(glob.glob(f"{run}/csv/top_rated/part-*".replace("file:", "", 1))) == 1
+
+
+def test_a_failing_job_stops_the_daily_run(spark, odd_dir):
+    import os
+
+    import pytest
+
+    run = new_run_dir(spark, "failing-run")
+    # A source folder without the tag export: the second job cannot read its input.
+    for name in ("movies", "ratings"):
+        write_csv(jobs.load_input(spark, odd_dir, name), jobs.input_path(f"{run}/source", name, "csv"))
+    with pytest.raises(Exception):
+        jobs.daily_run(spark, f"{run}/source", f"{run}/sink", jobs.FIRST_DAY, fmt="csv")
+    written = sorted(os.listdir(f"{run}/sink".replace("file:", "", 1)))
+    assert written == ["stage_movies"]

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm.text import texts
+from reelflow.llm.text import blocks
 
 MARKER = "▁"
 #: Score of a single byte below that of the least likely piece.
@@ -29,9 +29,9 @@ BYTE_PENALTY = 10.0
 #: Bytes of a word above which it is segmented alone.
 LONG_WORD = 40
 #: Words segmented together, so that their tables stay small.
-TOGETHER = 50_000
+TOGETHER = 20_000
 #: Segmented words that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: No piece reaches over a space that follows another character, or over a line end. So each
 #: match can be segmented by itself.
 _WORDS = re.compile(rb" *[^ \n]+| +|\n")
@@ -221,16 +221,18 @@ def encode(text: Column, pieces: Broadcast) -> Column:
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, bytes] = {}
         for column in columns:
-            split = [split_words(text) for text in texts(column)]
-            if len(known) > REMEMBERED:
-                known = {}
-            new = sorted(set().union(*split) - known.keys(), key=len)
-            for at in range(0, len(new), TOGETHER):
-                words = new[at : at + TOGETHER]
-                known.update(zip(words, encode_words(words, pieces.value), strict=True))
-            ids = [b"".join(map(known.__getitem__, words)) for words in split]
-            offsets = pa.array([0, *accumulate(len(x) // 4 for x in ids)], pa.int32())
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            rows = []
+            for block in blocks(column):
+                split = [split_words(text) for text in block]
+                if len(known) > REMEMBERED:
+                    known = {}
+                new = sorted(set().union(*split) - known.keys(), key=len)
+                for at in range(0, len(new), TOGETHER):
+                    words = new[at : at + TOGETHER]
+                    known.update(zip(words, encode_words(words, pieces.value), strict=True))
+                rows += [b"".join(map(known.__getitem__, words)) for words in split]
+            offsets = pa.array([0, *accumulate(len(x) // 4 for x in rows)], pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return encoded(text)
 

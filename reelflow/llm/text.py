@@ -6,6 +6,8 @@ whole texts, so that a text of any length costs one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 
 _LETTERS_AND_DIGITS = bytes(
@@ -18,6 +20,18 @@ def texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def blocks(column: pa.Array, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """``texts`` in lists of about ``size`` bytes, for work that needs many times a text's memory."""
+    block, held = [], 0
+    for text in texts(column):
+        block.append(text)
+        held += len(text)
+        if held >= size:
+            yield block
+            block, held = [], 0
+    yield block
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Runs of letters, digits and non-ASCII characters."""
     return text.translate(_LETTERS_AND_DIGITS).split()

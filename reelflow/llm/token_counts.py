@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelflow.llm.pieces import REMEMBERED, Pieces, split_words
-from reelflow.llm.text import texts
+from reelflow.llm.text import blocks
 
 
 def count_words(words: list[bytes], pieces: Pieces) -> dict[bytes, int]:
@@ -55,11 +55,13 @@ def token_count(text: Column, pieces: Broadcast) -> Column:
     def counted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, int] = {}
         for column in columns:
-            split = [split_words(text) for text in texts(column)]
-            distinct = set().union(*split)
-            if len(known) > REMEMBERED:
-                known = {}
-            known |= count_words(list(distinct - known.keys()), pieces.value)
-            yield pa.array([sum(map(known.__getitem__, words)) for words in split], pa.int64())
+            totals = []
+            for block in blocks(column):
+                split = [split_words(text) for text in block]
+                if len(known) > REMEMBERED:
+                    known = {}
+                known |= count_words(list(set().union(*split) - known.keys()), pieces.value)
+                totals += [sum(map(known.__getitem__, words)) for words in split]
+            yield pa.array(totals, pa.int64())
 
     return counted(text)

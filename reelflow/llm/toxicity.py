@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.text import plain_words, texts
+from reelflow.llm.text import blocks, plain_words
 
 #: Labelled texts of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
@@ -81,15 +82,17 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+    """How often the texts of each class have each gram."""
     for batch in batches:
-        for toxic, text in zip(batch.column("toxic").to_pylist(), texts(batch.column("text")), strict=True):
-            words = plain_words(text)
-            counts.update(zip([toxic] * len(words), words, strict=True))
-    if counts:
-        toxic, word = zip(*counts, strict=True)
-        columns = [pa.array(toxic, pa.int32()), pa.array(word), pa.array(list(counts.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["toxic", "word", "n"])
+        is_toxic = np.array(batch.column("toxic").to_pylist(), bool)
+        for toxic in (False, True):
+            for block in blocks(batch.column("text").filter(pa.array(is_toxic == toxic))):
+                words = Counter(chain.from_iterable(map(plain_words, block)))
+                every, owner = grams(list(words))
+                keys, where = np.unique(every, return_inverse=True)
+                n = np.bincount(where, np.array([*words.values()], float)[owner], len(keys))
+                columns = [pa.array(np.full(len(keys), toxic)), pa.array(keys.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, names=["toxic", "gram", "n"])
 
 
 def _shared_backoff(keys: np.ndarray) -> np.ndarray:
@@ -112,12 +115,11 @@ def _shared_backoff(keys: np.ndarray) -> np.ndarray:
     return chance
 
 
-def _model(toxic: np.ndarray, words: list[bytes], n: np.ndarray) -> ToxicityModel:
-    """The two models' log-likelihood ratios, from how often each class has each word."""
-    every, owner = grams(words)
-    keys, where = np.unique(every, return_inverse=True)
+def _model(toxic: np.ndarray, grams_: np.ndarray, n: np.ndarray) -> ToxicityModel:
+    """The two models' log-likelihood ratios, from how often each class has each gram."""
+    keys, where = np.unique(grams_, return_inverse=True)
     _, context = np.unique(keys >> np.uint64(8), return_inverse=True)
-    of_class = [np.bincount(where, np.where(own, n, 0)[owner], len(keys)) for own in (toxic, ~toxic)]
+    of_class = [np.bincount(where, np.where(own, n, 0), len(keys)) for own in (toxic, ~toxic)]
     both = sum(of_class)
     backoff = _shared_backoff(keys)
     freed = DISCOUNT * (np.bincount(context) / np.bincount(context, both))[context]
@@ -176,20 +178,20 @@ def fit(
     counted = (
         sample.where("not calibrates")
         .select("toxic", "text")
-        .mapInArrow(_count, "toxic int, word binary, n bigint")
-        .groupBy("toxic", "word")
+        .mapInArrow(_count, "toxic boolean, gram bigint, n double")
+        .groupBy("toxic", "gram")
         .agg(F.sum("n").alias("n"))
     )
     known = counted.toArrow()
-    toxic = known.column("toxic").to_numpy().astype(bool)
+    toxic = np.array(known.column("toxic").to_pylist(), bool)
     if toxic.all() or not toxic.any():
         return None
-    model = _model(toxic, known.column("word").to_pylist(), known.column("n").to_numpy())
+    model = _model(toxic, known.column("gram").to_numpy().view(np.uint64), known.column("n").to_numpy())
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def evidence(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.evidence(texts(text)))
+        return pa.array(np.concatenate([shared.value.evidence(block) for block in blocks(text)]))
 
     curve = sample.where("calibrates").select("toxic", evidence("text").alias("evidence")).toPandas().dropna()
     model.slope, model.offset = _logistic(curve["evidence"].to_numpy(float), curve["toxic"].to_numpy(float))
@@ -208,6 +210,6 @@ def toxicity_score(documents: DataFrame, text: Column, model: ToxicityModel | No
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts(column)), pa.float64())
+        return pa.array(np.concatenate([shared.value.scores(block) for block in blocks(column)]))
 
     return score(text)

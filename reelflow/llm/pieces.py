@@ -90,11 +90,9 @@ def encode_words(words: list[bytes], pieces: Pieces) -> list[bytes]:
     """
     long = {i: pieces.encode_word(word) for i, word in enumerate(words) if len(word) > LONG_WORD}
     sizes = np.array([0 if i in long else len(word) for i, word in enumerate(words)], np.int64)
-    width = int(sizes.max(initial=0))
-    padded = b"".join([b"" if i in long else word.ljust(width, b" ") for i, word in enumerate(words)])
-    letters = np.zeros((len(words), width), np.uint8)
-    letters[[i for i in range(len(words)) if i not in long]] = np.frombuffer(padded, np.uint8).reshape(-1, width)
-    letters = np.ascontiguousarray(letters.T)
+    width = max(1, int(sizes.max(initial=0)))
+    padded = b"".join([(b"" if i in long else word).ljust(width) for i, word in enumerate(words)])
+    letters = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, width).T)
     base, check, piece, score = pieces.arrays
     byte_ids = np.array(pieces.byte_ids)
     best = np.full((width + 1, len(words)), -np.inf)

@@ -3,7 +3,7 @@
 Jobs that need scratch space (staging copies, checkpoints, report folders)
 take it from the folder the session names in ``spark.checkpoint.dir``. On a
 cluster that setting must point at storage every executor can reach; the
-library never falls back to a machine-local temporary folder.
+library falls back to a temporary folder only for a session on one machine.
 """
 
 from __future__ import annotations
@@ -81,6 +81,28 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isFile()]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one of that name."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file; None when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, hpath = _fs(spark, path)

@@ -30,9 +30,6 @@ _EPOCH_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # ISO 8601 text that names its own zone: `Z` or a numeric offset after a time.
 _ZONED_PATTERN = r"[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\z"
 
-# Largest epoch second that still falls in year 9999.
-_MAX_EPOCH_SECONDS = 253402300799
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -88,12 +85,11 @@ def epoch_seconds_text_to_instant(text: Column) -> Column:
     """Epoch-second text (fraction and exponent allowed) as a timestamp.
 
     The fraction is kept to the microsecond. Text that is no decimal number,
-    or that lies outside years 1-9999, gives NULL.
+    or too large for a timestamp (beyond some 290,000 years), gives NULL.
     """
     seconds = text.try_cast("decimal(38,9)")
     micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("bigint")
-    in_range = F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS)
-    return F.when(text.rlike(_EPOCH_NUMBER_PATTERN) & in_range, F.timestamp_micros(micros))
+    return F.when(text.rlike(_EPOCH_NUMBER_PATTERN), F.timestamp_micros(micros))
 
 
 def parse_instant(c: str | Column) -> Column:

@@ -42,6 +42,10 @@ FIRST_DAY = "2024-06-01"
 NEXT_DAY = "2024-06-02"
 
 
+#: Exports whose texts may contain line breaks.
+FREE_TEXT_EXPORTS = ("movies", "tags")
+
+
 def input_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     """Where a raw export lives in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
@@ -53,10 +57,14 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def load_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A raw export; CSV is read with every column as text, bound by header name."""
+    """A raw export; CSV is read with every column as text, bound by header name.
+
+    Only exports with free text can have line breaks inside a value. The others
+    are split at line ends and read by many tasks.
+    """
     path = input_path(source_dir, name, fmt)
     if fmt == "csv":
-        return read_csv_as_text(spark, path, {"multiLine": "true"})
+        return read_csv_as_text(spark, path, {"multiLine": str(name in FREE_TEXT_EXPORTS).lower()})
     return read_files(spark, fmt, path)
 
 

@@ -6,19 +6,32 @@ Writes overwrite by default, appends check column types first, and the keyed
 upsert writes the merged table to a staging copy before replacing the stored
 files, so a failing merge never touches the table.
 
+The schema and partition columns are kept in the file ``_table.json``, so that
+opening a table reads no data file and an empty table can be read.
+
 Guarantee: one writer at a time. Readers running while an upsert replaces the
 files can see a partly written table; there is no transaction log.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.context import has_data_files, list_dirs, new_run_dir, path_exists, qualified, remove_own_dir
+from reelflow.context import (
+    has_data_files,
+    list_dirs,
+    new_run_dir,
+    path_exists,
+    qualified,
+    read_text,
+    remove_own_dir,
+    write_text,
+)
 from reelflow.operators.merge import MergeError, assert_unambiguous, merge_rows, plan_maps
 from reelflow.sources.files import write_files
 
@@ -27,8 +40,22 @@ class TableError(ValueError):
     """A table operation refused before anything was written."""
 
 
+def _describe_layout(spark: SparkSession, path: str, schema: T.StructType, parts: Sequence[str]) -> None:
+    """Record a table's columns, partition columns last and as text."""
+    data = [T.StructField(f.name, f.dataType, True) for f in schema.fields if f.name not in parts]
+    columns = T.StructType(data + [T.StructField(p, T.StringType(), True) for p in parts])
+    write_text(spark, f"{path}/_table.json", json.dumps({"schema": columns.jsonValue(), "partition_by": list(parts)}))
+
+
+def _layout(spark: SparkSession, path: str) -> dict | None:
+    text = read_text(spark, f"{path.rstrip('/')}/_table.json")
+    return json.loads(text) if text else None
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """Partition column names of a stored table, read from its folder layout."""
+    """Partition column names of a stored table, as recorded or else read from its folder layout."""
+    if known := _layout(spark, path):
+        return known["partition_by"]
     names: list[str] = []
     current = path.rstrip("/")
     while True:
@@ -40,7 +67,9 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def stored_schema(spark: SparkSession, path: str, merge_schema: bool = True) -> T.StructType:
-    """Schema of a stored table with its partition columns as text."""
+    """Schema of a stored table with its partition columns as text, as recorded or else read from its files."""
+    if known := _layout(spark, path):
+        return T.StructType.fromJson(known["schema"])
     parts = set(partition_columns(spark, path))
     found = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path).schema
     return T.StructType(
@@ -98,12 +127,26 @@ def save_table(
     spark = df.sparkSession
     mode = (mode or "overwrite").lower()
     check_batch_writable(spark, path)
-    if mode == "append" and has_data_files(spark, path):
-        check_append_types(stored_schema(spark, path), df.schema)
+    parts, schema = list(partition_by or []), df.schema
+    filled = has_data_files(spark, path)
+    if filled and mode == "ignore":
+        return
+    if mode == "append" and filled:
+        stored = stored_schema(spark, path)
+        check_append_types(stored, schema)
+        schema = T.StructType(stored.fields + [f for f in schema.fields if f.name not in stored.names])
         stored_parts = partition_columns(spark, path)
         if list(partition_by or []) != stored_parts:
             raise TableError(f"table is partitioned by {stored_parts}, append asked for {list(partition_by or [])}")
-    write_files(df, "table", path, partition_by, mode, options)
+    if mode == "overwrite" and filled:
+        # Whatever breaks while the rows are computed leaves the stored ones as they are.
+        staging = new_run_dir(spark, "table-staging")
+        write_files(df, "table", staging, None, "error")
+        write_files(spark.read.schema(df.schema).parquet(staging), "table", path, partition_by, mode, options)
+        remove_own_dir(spark, staging)
+    else:
+        write_files(df, "table", path, partition_by, mode, options)
+    _describe_layout(spark, path, schema, parts)
 
 
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
@@ -263,6 +306,7 @@ def _replace_from_staging(spark: SparkSession, rows: DataFrame, target: DataFram
     write_files(rows.select(*target.columns), "table", staging, parts, "error")
     staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
     write_files(staged, "table", path, parts, "overwrite")
+    _describe_layout(spark, path, target.schema, parts)
     remove_own_dir(spark, staging)
 
 

@@ -88,11 +88,21 @@ def _edits(a, b):
     return row[-1]
 
 
-def test_edit_similarity():
+def test_edit_distance():
     rng = random.Random(5)
     for _ in range(300):
         a, b = ([rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(1, 90))] for _ in range(2))
-        assert line_dedup.edit_similarity(a, b) == pytest.approx(1 - _edits(a, b) / max(len(a), len(b)))
+        assert line_dedup.edit_distance(a, b) == _edits(a, b)
+
+
+def test_similarity_of_long_lines_is_exact():
+    rng = random.Random(6)
+    for share in (0.0, 0.05, 0.15, 0.19, 0.2, 0.21, 0.25, 0.6):
+        a = [b"%d" % rng.randint(0, 300) for _ in range(1500)]
+        b = [w for w in a if rng.random() > share / 2]
+        b = [b"new" if rng.random() < share / 2 else w for w in b]
+        exact = 1 - line_dedup.edit_distance(a, b) / max(len(a), len(b)) >= 0.8
+        assert line_dedup.are_similar(a, b, 0.8) == exact == line_dedup.are_similar(b, a, 0.8)
 
 
 def test_lines_near_each_other_inside_groups():

@@ -225,6 +225,24 @@ def movies_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def genre_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two genres are listed together: distinct movies and listings per pair of genres.
+
+    A listing with an unreadable id counts as a listing only.
+    """
+    movies = read_export(spark, source_dir, "movies")
+    genres = F.array_compact(F.transform(F.split("genres", r"\|"), null_if_sentinel))
+    listings = movies.select(lenient_int("movieId").alias("id"), F.array_sort(F.array_distinct(genres)).alias("genres"))
+    first = listings.select("id", "genres", F.posexplode("genres").alias("at", "genre_a"))
+    later = F.slice("genres", F.col("at") + 2, F.size("genres"))
+    pairs = first.select("id", "genre_a", F.explode(later).alias("genre_b"))
+    # One row per pair and movie first, so that a common pair is counted in several tasks.
+    per_movie = pairs.groupBy("genre_a", "genre_b", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_movie.groupBy("genre_a", "genre_b").agg(
+        F.count("id").alias("n_movies"), F.sum("n").alias("n_listings")
+    )
+
+
 def user_genre_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and genre: joined rating rows and their mean."""
     ratings = ratings_table(spark, source_dir).select("userId", "movieId", "rating")

@@ -231,7 +231,7 @@ def genre_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     A listing with an unreadable id counts as a listing only.
     """
     movies = read_export(spark, source_dir, "movies")
-    genres = F.array_compact(F.transform(F.split("genres", r"\|"), null_if_sentinel))
+    genres = F.array_compact(F.transform(F.split("genres", r"\|"), lambda genre: null_if_sentinel(genre)))
     listings = movies.select(lenient_int("movieId").alias("id"), F.array_sort(F.array_distinct(genres)).alias("genres"))
     first = listings.select("id", "genres", F.posexplode("genres").alias("at", "genre_a"))
     later = F.slice("genres", F.col("at") + 2, F.size("genres"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import connected_components
-from reelflow.llm.storage import saved
+from reelflow.llm.storage import saved, spread
 from reelflow.llm.text import spaced_words, texts
 
 #: About the most fingerprints of one tile.
@@ -139,7 +139,7 @@ def close_links(values: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
         ~same_cell | (F.col("own_part") <= F.col("part"))
     )
     return (
-        pairs.repartition("own_high", "own_low", "own_part", "high", "low", "part")
+        spread(pairs, "own_high", "own_low", "own_part", "high", "low", "part")
         .select("left", "right")
         .mapInArrow(_comparer(radius), "a bigint, b bigint")
     )

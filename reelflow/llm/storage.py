@@ -28,3 +28,12 @@ class SavedTable:
 def saved(rows: DataFrame, label: str) -> DataFrame:
     """``rows``, written to the shared folder and read back."""
     return SavedTable(rows, label).rows
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt over all shuffle partitions by ``keys``.
+
+    For few rows that each take long: with a stated number of partitions, Spark does
+    not merge those that hold little data.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -105,6 +105,16 @@ def test_similarity_of_long_lines_is_exact():
         assert line_dedup.are_similar(a, b, 0.8) == exact == line_dedup.are_similar(b, a, 0.8)
 
 
+def test_bounds_enclose_the_edit_distance():
+    rng = random.Random(7)
+    for _ in range(30):
+        kinds = rng.choice([5, 50, 5000])
+        a = [b"%d" % rng.randrange(kinds) for _ in range(rng.choice([300, 900]))]
+        share = rng.random() / 2
+        b = [b"new" if rng.random() < share else w for w in a if rng.random() > share / 2]
+        assert line_dedup._fewest_edits(a, b) <= line_dedup.edit_distance(a, b) <= line_dedup._most_edits(a, b)
+
+
 def test_lines_near_each_other_inside_groups():
     rng = np.random.default_rng(1)
     values, sizes = rng.integers(0, 64, 40).astype(np.uint64), np.array([5, 1, 20, 14])

@@ -134,6 +134,28 @@ def test_repeated_lines_leave_one_occurrence(odd_documents):
     assert all(got[i].found == before[i].found for i in before)
 
 
+def test_lines_at_the_similarity_bound_are_found(spark):
+    # Made-up lines of random words; each second document has a fifth of them replaced.
+    rng, rows = random.Random(5), []
+    for i in range(0, 600, 2):
+        line = [f"w{rng.randrange(5000)}" for _ in range((5, 10, 20, 50)[i // 2 % 4])]
+        changed = line[:]
+        for at in rng.sample(range(len(line)), len(line) // 5):
+            changed[at] = f"x{rng.randrange(5000)}"
+        rows += [(i, " ".join(line)), (i + 1, " ".join(changed))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    dropped = [r.doc_id for r in line_dedup.drop_repeated_lines(documents).where("dropped_lines = 1").collect()]
+    assert all(i % 2 for i in dropped) and len(dropped) >= 0.97 * 300
+
+
+def test_large_groups_of_similar_lines_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART", 16)
+    line = [f"word{i}" for i in range(30)]
+    rows = [(i, " ".join([*line[: i % 30], f"other{i}", *line[i % 30 + 1 :]])) for i in range(100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.drop_repeated_lines(documents).where("dropped_lines = 0").collect()] == [0]
+
+
 def test_empty_tables(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0

@@ -75,7 +75,7 @@ class ToxicityModel:
         return np.clip(means, -MOST_EVIDENCE, MOST_EVIDENCE)
 
     def scores(self, documents: list[bytes]) -> np.ndarray:
-        """Probability that each text is toxic; 0 without words."""
+        """Probability that each text is toxic if half of all texts are; 0 without words."""
         evidence = self.evidence(documents)
         chance = 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -500, 500)))
         return np.where(np.isnan(evidence), 0.0, chance)
@@ -134,14 +134,20 @@ def _model(toxic: np.ndarray, grams_: np.ndarray, n: np.ndarray) -> ToxicityMode
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve of ``y`` over ``x``, lightly regularized, by Newton's method."""
+    """Slope and offset of the logistic curve of ``y`` over ``x``, lightly regularized, by Newton's method.
+
+    Both classes weigh the same, however many texts each has, so that a score means
+    the same on tables with few and with many toxic texts.
+    """
+    share = np.where(y > 0, y.mean(), 1 - y.mean()) if len(y) else y
+    weight = 0.5 / share
     scale = x.std() or 1.0
     features = np.column_stack((x / scale, np.ones_like(x)))
     weights = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(features @ weights, -500, 500)))
-        gradient = features.T @ (chance - y) + 0.1 * weights
-        hessian = (features * (chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(2)
+        gradient = features.T @ (weight * (chance - y)) + 0.1 * weights
+        hessian = (features * (weight * chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(2)
         weights -= np.linalg.solve(hessian, gradient)
     return weights[0] / scale, weights[1]
 

@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,15 @@ def test_toxicity_on_held_out_texts(spark, odd_documents, no_documents):
     assert nothing is None and odd_documents.where(toxicity.toxicity_score(odd_documents, F.col("text"), nothing) > 0).count() == 0
 
 
+def test_toxicity_scores_do_not_depend_on_the_class_ratio():
+    rng = np.random.default_rng(3)
+    toxic, ordinary = rng.normal(0.3, 0.3, 400), rng.normal(-0.3, 0.3, 400)
+    curves = [
+        toxicity._logistic(np.concatenate((toxic, np.tile(ordinary, n))), np.repeat([1.0, 0.0], [400, 400 * n])) for n in (1, 8)
+    ]
+    assert curves[0] == pytest.approx(curves[1], rel=0.02, abs=0.05)
+
+
 def test_language_model(spark, odd_documents, no_documents):
     # Made-up sentences in which an animal always follows an article.
     rows = [(i, f"the {a} sees a {b} ." if i % 2 else f"a {a} hears the {b} .") for i, (a, b) in enumerate(

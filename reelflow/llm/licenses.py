@@ -9,7 +9,7 @@ verified by counting which of their shingles stand around the window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -21,6 +21,16 @@ WINDOW, STEP, BANDS = 8, 4, 12
 #: Rows of a template table that may be sent to every executor.
 MOST_TEMPLATE_ROWS = 200_000
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_EPL = "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
 #: Usual notices of common licenses.
 NOTICES = {
     "MIT": [
@@ -38,15 +48,44 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
+    # The opening alone does not tell which conditions follow.
+    "BSD": [_BSD],
+    "BSD-2-Clause": [_BSD + _BSD_CONDITIONS],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        _BSD + _BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "EPL-1.0": [_EPL + "v1.0", _EPL + "v. 1.0"],
+    "EPL-2.0": [_EPL + "2.0", _EPL + "v2.0", _EPL + "v. 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work"],
 }
+for _license, _name, _version in (("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")):
+    NOTICES[_license] = [
+        f"This work is licensed under the GNU {_name}General Public License, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name}"
+        f"General Public License as published by the Free Software Foundation, either version {_version} of the License",
+    ]
+for _code, _name in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _scope in (("3.0", "Unported"), ("4.0", "International")):
+        NOTICES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License.",
+        ]
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -106,7 +145,8 @@ def find_licenses(
 
     ``templates`` has the columns license and text; a license may have several. A
     template is found where at least ``containment`` of its different shingles stand
-    close together. The best place counts, then the earliest; ``first_word`` is the
+    close together. Where licenses match the same words, only the one with the most
+    shingles there is returned. The best place counts, then the earliest; ``first_word`` is the
     index of a word at or shortly before it.
 
     A template of fewer than five shingles only reaches 0.8 with all of them, so its
@@ -126,14 +166,23 @@ def find_licenses(
     )
 
     texts = _with_shingles(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.col("text"))
-    texts = texts.select("id", "shingles")
+    texts = texts.select("id", F.xxhash64("shingles").alias("row"), "shingles")
     found = _window_keys(texts, STEP, single).join(_small(short_keys.union(long_keys).distinct()), "key")
     around = F.expr("slice(shingles, greatest(1, at - size(template)), 2 * size(template) + " + f"{WINDOW})")
-    shared = F.size(F.array_intersect(around, "template")) / F.size("template")
-    return (
+    matches = (
         found.join(_small(known.select("template_id", "license", "template")), "template_id")
-        .select("id", "license", "at", shared.alias("containment"))
+        .select("id", "row", "license", "at", F.array_intersect(around, "template").alias("shared"), F.size("template").alias("size"))
+        .withColumn("containment", F.size("shared") / F.col("size"))
         .where(F.col("containment") >= containment)
+    )
+    close = Window.partitionBy("id", "row").orderBy("at").rangeBetween(-2 * WINDOW, 2 * WINDOW)
+    better = F.expr(
+        "exists(others, o -> o.license <> license AND arrays_overlap(o.shared, shared) AND (size(o.shared) > size(shared)"
+        " OR size(o.shared) = size(shared) AND o.containment > containment))"
+    )
+    return (
+        matches.withColumn("others", F.collect_list(F.struct("license", "shared", "containment")).over(close))
+        .where(~better)
         .groupBy("id", "license")
         .agg(F.max(F.struct("containment", -F.col("at"))).alias("best"))
         .select(

@@ -69,6 +69,15 @@ def test_licenses(spark, no_documents):
     assert licenses.find_licenses(no_documents, licenses.notices(spark)).count() == 0
 
 
+def test_each_license_is_told_from_its_relatives(spark):
+    filler = " ".join(f"w{i}" for i in range(30))
+    rows = [(name, f"{filler} {text} {filler}") for name, texts in licenses.NOTICES.items() for text in texts]
+    rows.append(("MIT", "Released under the MIT License. Licensed under the Apache License, Version 2.0."))
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(documents, licenses.notices(spark)).collect())
+    assert got == sorted([*((i, name) for i, (name, _) in enumerate(rows)), (len(rows) - 1, "Apache-2.0")])
+
+
 def test_urls(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block"), ("com", "/de/", "allow"), (None, "/", "block")],

@@ -14,13 +14,16 @@ from reelflow.llm import (
     decontamination,
     exact_dedup,
     language_model,
+    lexical_search,
     licenses,
     line_dedup,
+    packing,
     pieces,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 
 #: Host, path and verdict of the URL rules.
@@ -133,3 +136,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the rules for its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 1024, with a checksum of each piece."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces_of = packing.tokenized_pieces(_table(spark, folder, "documents"), file.read(), longest=1024, end=2)
+    # Only the checksum is moved with a piece while places are found.
+    summed = pieces_of.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(summed, packing.Limits(tokens=1024, documents=1024, attention=1024**2))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every embedding."""
+    return whitening.whiten(whitening.on_grid(_table(spark, folder, "embeddings")), components=16)

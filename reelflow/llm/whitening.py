@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.storage import SavedTable
@@ -178,10 +178,14 @@ def on_grid(vectors: DataFrame, steps: int = 64, zero: int = 1_000_000, vector_c
     without a vector are left out, as are those with a null entry or one that is not
     finite or exceeds 2**34.
     """
-    entries = F.col(vector_col)
-    usable = F.forall(entries, lambda c: F.coalesce(F.abs(c.cast("double")) <= 2.0**34, F.lit(False)))
-    moved = F.transform(entries, lambda c: F.floor(c.cast("double") * steps) + F.lit(zero).cast("bigint"))
-    return vectors.where(usable).withColumn(vector_col, moved)
+
+    def moved(entry: Column) -> Column:
+        entry = entry.cast("double")
+        whole = F.floor(entry * steps) + F.lit(zero).cast("bigint")
+        return F.when(F.abs(entry) <= 2.0**34, whole)
+
+    placed = vectors.withColumn(vector_col, F.transform(vector_col, moved))
+    return placed.where(F.forall(vector_col, lambda entry: entry.isNotNull()))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

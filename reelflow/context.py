@@ -54,19 +54,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one file that is not metadata."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly below ``path``."""
     fs, hpath = _fs(spark, path)
@@ -75,6 +62,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all files and folders directly below ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, where they are missing."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a free name in the same file system."""
+    fs, hpath = _fs(spark, path)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly below ``path``."""
     fs, hpath = _fs(spark, path)

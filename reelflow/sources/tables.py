@@ -3,55 +3,68 @@
 A table is a folder of Parquet files. Reads restore the stored column types
 (partition values come back as text, never re-inferred as dates or numbers).
 Writes overwrite by default, appends check column types first, and the keyed
-upsert writes the merged table to a staging copy before replacing the stored
-files, so a failing merge never touches the table.
+upsert rewrites only the partitions that it changes.
+
+Overwriting and merging write all new files first and then put them in the place of
+the old ones by moving folders (see :mod:`reelflow.sources.replacing`), so a write that
+fails leaves the table as it was, and :func:`undo_last_write` can take back one that
+succeeded.
 
 The schema and partition columns are kept in the file ``_table.json``, so that
 opening a table reads no data file and an empty table can be read.
 
-Guarantee: one writer at a time. Readers running while an upsert replaces the
-files can see a partly written table; there is no transaction log.
+Guarantee: one writer at a time. A reader that lists the folder while files are being
+moved can miss some; there is no transaction log.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.context import (
-    has_data_files,
-    list_dirs,
-    new_run_dir,
-    path_exists,
-    qualified,
-    read_text,
-    remove_own_dir,
-    write_text,
-)
+from reelflow.context import list_dirs, path_exists, qualified, read_text, write_text
 from reelflow.operators.merge import MergeError, assert_unambiguous, merge_rows, plan_maps
-from reelflow.sources.files import write_files
+from reelflow.sources.files import SAVE_MODES, write_files
+from reelflow.sources.replacing import (
+    LAYOUT,
+    NEXT,
+    PREVIOUS,
+    finish_taking_back,
+    forget_previous,
+    replace_entries,
+    table_entries,
+    take_back,
+)
 
 
 class TableError(ValueError):
     """A table operation refused before anything was written."""
 
 
-def _describe_layout(spark: SparkSession, path: str, schema: T.StructType, parts: Sequence[str]) -> None:
-    """Record a table's columns, partition columns last and as text."""
+def _describe_layout(
+    spark: SparkSession, folder: str, schema: T.StructType, parts: Sequence[str], merged: Mapping[str, int] | None = None
+) -> None:
+    """Record a table's columns, partition columns last and as text, and the last batch merged from each source."""
     data = [T.StructField(f.name, f.dataType, True) for f in schema.fields if f.name not in parts]
     columns = T.StructType(data + [T.StructField(p, T.StringType(), True) for p in parts])
-    write_text(spark, f"{path}/_table.json", json.dumps({"schema": columns.jsonValue(), "partition_by": list(parts)}))
+    layout = {"schema": columns.jsonValue(), "partition_by": list(parts), "merged": dict(merged or {})}
+    write_text(spark, f"{folder}/{LAYOUT}", json.dumps(layout))
 
 
 def _layout(spark: SparkSession, path: str) -> dict | None:
-    text = read_text(spark, f"{path.rstrip('/')}/_table.json")
+    text = read_text(spark, f"{path.rstrip('/')}/{LAYOUT}")
     return json.loads(text) if text else None
 
 
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    return any(entry != LAYOUT for entry in table_entries(spark, path))
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Partition column names of a stored table, as recorded or else read from its folder layout."""
     if known := _layout(spark, path):
@@ -116,37 +129,76 @@ def save_table(
     partition_by: Sequence[str] | None = None,
     mode: str | None = None,
     options: Mapping[str, str] | None = None,
+    merged: Mapping[str, int] | None = None,
 ) -> None:
     """Store ``df`` as a Parquet table at ``path``.
 
     Modes: overwrite (default), append, ignore (do nothing if data exists) and
     error (fail if data exists). An append may add columns, which older rows
     read as NULL, but may not change a stored column's type or the
-    partitioning; both are checked before any file is written.
+    partitioning; both are checked before any file is written. ``merged`` is the last
+    batch that the rows hold from each source of later merges.
     """
-    spark = df.sparkSession
-    mode = (mode or "overwrite").lower()
+    spark, path = df.sparkSession, path.rstrip("/")
+    mode, parts = (mode or "overwrite").lower(), list(partition_by or [])
     check_batch_writable(spark, path)
-    parts, schema = list(partition_by or []), df.schema
-    filled = has_data_files(spark, path)
+    finish_taking_back(spark, path)
+    filled = _holds_data(spark, path)
     if filled and mode == "ignore":
         return
-    if mode == "append" and filled:
-        stored = stored_schema(spark, path)
+    if filled and mode in ("error", "errorifexists"):
+        raise TableError(f"{path} already holds data")
+    if filled and mode == "append":
+        stored, schema = stored_schema(spark, path), df.schema
         check_append_types(stored, schema)
-        schema = T.StructType(stored.fields + [f for f in schema.fields if f.name not in stored.names])
         stored_parts = partition_columns(spark, path)
-        if list(partition_by or []) != stored_parts:
-            raise TableError(f"table is partitioned by {stored_parts}, append asked for {list(partition_by or [])}")
-    if mode == "overwrite" and filled:
-        # Whatever breaks while the rows are computed leaves the stored ones as they are.
-        staging = new_run_dir(spark, "table-staging")
-        write_files(df, "table", staging, None, "error")
-        write_files(spark.read.schema(df.schema).parquet(staging), "table", path, partition_by, mode, options)
-        remove_own_dir(spark, staging)
-    else:
-        write_files(df, "table", path, partition_by, mode, options)
-    _describe_layout(spark, path, schema, parts)
+        if parts != stored_parts:
+            raise TableError(f"table is partitioned by {stored_parts}, append asked for {parts}")
+        merged = (_layout(spark, path) or {}).get("merged")
+        if path_exists(spark, f"{path}/{PREVIOUS}"):
+            forget_previous(spark, path)
+        write_files(_clustered(df, parts), "table", path, parts, mode, options)
+        schema = T.StructType(stored.fields + [f for f in schema.fields if f.name not in stored.names])
+        _describe_layout(spark, path, schema, parts, merged)
+        return
+    if mode not in SAVE_MODES:
+        raise ValueError(f"unknown save mode {mode!r}")
+    _write_next(df, path, parts, df.schema, merged, options)
+    replace_entries(spark, path, table_entries(spark, path), table_entries(spark, f"{path}/{NEXT}"))
+
+
+def _clustered(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """``rows`` with those of a partition together, so that a table of many partitions gets few files.
+
+    Spark splits large partitions again. One partition column is taken to have few values.
+    """
+    return rows.hint("rebalance", *parts) if len(parts) > 1 else rows
+
+
+def _write_next(
+    rows: DataFrame,
+    path: str,
+    parts: Sequence[str],
+    schema: T.StructType,
+    merged: Mapping[str, int] | None = None,
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write rows that are to become part of the table."""
+    write_files(_clustered(rows, parts), "table", f"{path}/{NEXT}", parts, "overwrite", options)
+    _describe_layout(rows.sparkSession, f"{path}/{NEXT}", schema, parts, merged)
+
+
+def undo_last_write(spark: SparkSession, path: str, table_name: str | None = None) -> bool:
+    """Take back the last overwrite or merge of a table; False if there is none to take back.
+
+    The files that it replaced are still there and are moved back, whatever the table's
+    size. Breaking off leaves a readable table, and calling it again finishes the undo. An
+    append cannot be taken back, but ends the chance to undo the write before it.
+    """
+    undone = take_back(spark, path.rstrip("/"))
+    if table_name:
+        register_table(spark, table_name, path)
+    return undone
 
 
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
@@ -168,41 +220,43 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     if any(r["col_name"] == "# Partition Information" for r in info):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         location = {r["col_name"]: r["data_type"] for r in info}["Location"]
-        on_disk = set(_partition_specs(spark, location))
-        for p in spark.sql(f"SHOW PARTITIONS {name}").collect():
-            spec = p[0]
-            if spec not in on_disk:
-                clause = ", ".join(f"`{k}` = '{v}'" for k, v in (kv.split("=", 1) for kv in spec.split("/")))
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")
+        listed = [row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        gone = set(listed) - set(_partition_specs(spark, location, listed[0].count("/") + 1 if listed else 1))
+        clauses = [
+            ", ".join(f"`{k}` = '{v}'" for k, v in (kv.split("=", 1) for kv in spec.split("/"))) for spec in sorted(gone)
+        ]
+        if clauses:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION ({clause})' for clause in clauses)}")
     spark.catalog.refreshTable(name)
 
 
-def _partition_specs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    """Partition folder specs (``a=1/b=2``) below a table folder, from one listing per level."""
-    specs: list[str] = []
-    for d in list_dirs(spark, path):
-        if "=" not in d or d.startswith(("_", ".")):
-            continue
-        spec = f"{prefix}{d}"
-        deeper = _partition_specs(spark, f"{path}/{d}", f"{spec}/")
-        specs.extend(deeper or [spec])
-    return specs
+def _partition_specs(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Partition folder specs (``a=1/b=2``) of ``depth`` columns below a table folder, from one listing per folder."""
+    specs = [""]
+    for _ in range(depth):
+        specs = [f"{spec}{name}/" for spec in specs for name in list_dirs(spark, f"{path}/{spec}") if "=" in name]
+    return [spec.rstrip("/") for spec in specs]
+
 
+def _partition_values(spec: str) -> tuple[str | None, ...]:
+    """Values in a partition folder spec."""
+    values = [unquote(part.split("=", 1)[1]) for part in spec.split("/")]
+    return tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values)
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
+
+def register_table(spark: SparkSession, name: str, path: str, repoint: bool = False) -> None:
     """Register the table stored at ``path`` as ``name`` (``db.table``) if the name is free.
 
-    A name already pointing at this folder keeps its entry and is refreshed.
-    A name pointing at another folder is re-pointed here when it is an
-    external table (only the catalog entry changes, never files); a managed
-    table of that name is an error.
+    An existing name keeps its entry, which is brought up to date. Only with ``repoint``
+    does the name of an external table at another folder move here; its files stay as
+    they are. A managed table is never re-pointed.
     """
     database = name.split(".")[0] if "." in name else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(name):
         info = _describe(spark, name)
-        if qualified(spark, info.get("Location", "")) == qualified(spark, path):
+        if not repoint or qualified(spark, info.get("Location", "")) == qualified(spark, path):
             refresh_table(spark, name)
             return
         if info.get("Type", "").upper() != "EXTERNAL":
@@ -239,10 +293,11 @@ def upsert_table(
     partition_by: Sequence[str] | None = None,
     mode: str | None = None,
     options: Mapping[str, str] | None = None,
+    batch: tuple[str, int] | None = None,
 ) -> bool:
     """Merge ``updates`` into the table at ``path``; returns True if it created the table.
 
-    When no folder exists at ``path`` the whole batch becomes the table (maps
+    When no table exists at ``path`` the whole batch becomes the table (maps
     ignored) with ``partition_by``, ``mode`` and ``options``, and is registered
     as ``table_name``, which is then required. Otherwise the stored rows are
     merged with :func:`reelflow.operators.merge.merge_rows`:
@@ -250,68 +305,48 @@ def upsert_table(
     1. keys and maps are checked against both schemas (a missing column raises
        :class:`MergeError` naming it);
     2. a stored row matching several batch rows raises :class:`MergeError`;
-    3. the merged rows are written to a staging folder in the shared folder;
-    4. the stored files are replaced from the staging copy and the staging
-       folder is removed. In a partitioned table only the touched partitions
-       are rewritten: those holding a matched row and those receiving a
-       changed or inserted row. If a touched partition would end up empty,
-       the whole table is rewritten instead (an overwrite removes its files);
+    3. the partitions that hold a matched row or receive a changed or inserted
+       one are read, merged and written anew; a table without partitions is one;
+    4. the new partitions take the place of the old ones, and a partition that
+       lost all its rows is gone;
     5. a registered name gets its partitions brought up to date.
 
     Steps 1-3 never touch the stored table. The merge adds no columns.
+
+    ``batch`` names the source of the rows and their number there. The number is stored
+    in the same step as the rows, and a batch whose number is not greater than the last
+    one merged from its source is left out, so repeating a merge changes nothing.
     """
-    spark = updates.sparkSession
-    if not path_exists(spark, path):
+    spark, path = updates.sparkSession, path.rstrip("/")
+    check_batch_writable(spark, path)
+    finish_taking_back(spark, path)
+    merged = dict((_layout(spark, path) or {}).get("merged") or {})
+    if batch and merged.get(batch[0], -1) >= batch[1]:
+        return False
+    merged |= dict([batch] if batch else [])
+    if not table_entries(spark, path):
         if not table_name:
             raise MergeError(f"no table at {path}; a table name is needed to create it")
-        save_and_register(updates, table_name, path, partition_by, mode, options)
+        save_table(updates, path, partition_by, mode, options, merged)
+        register_table(spark, table_name, path)
         return True
 
-    check_batch_writable(spark, path)
     target = read_table(spark, path)
     plan_maps(target, updates, on, update_map, insert_map)
     parts = partition_columns(spark, path)
     if parts:
-        _merge_touched_partitions(spark, target, updates, path, parts, on, update_map, insert_map)
+        _merge_touched_partitions(target, updates, path, parts, on, update_map, insert_map, merged)
     else:
         assert_unambiguous(target, updates, on)
-        _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, [])
+        rows = merge_rows(target, updates, on, update_map, insert_map)
+        _write_next(rows, path, parts, target.schema, merged)
+        replace_entries(spark, path, table_entries(spark, path), table_entries(spark, f"{path}/{NEXT}"))
     if table_name:
         register_table(spark, table_name, path)
     return False
 
 
-def _partition_filter(parts: Sequence[str], values: Sequence) -> Column:
-    """A predicate true exactly for rows in the listed partitions (NULL values included)."""
-    if not values:
-        return F.lit(False)
-    if len(parts) == 1:
-        present = [v[0] for v in values if v[0] is not None]
-        cond = F.col(parts[0]).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            cond = cond | F.col(parts[0]).isNull()
-        return cond
-    cond = F.lit(False)
-    for v in values:
-        match = F.lit(True)
-        for name, value in zip(parts, v):
-            match = match & F.col(name).eqNullSafe(F.lit(value))
-        cond = cond | match
-    return cond
-
-
-def _replace_from_staging(spark: SparkSession, rows: DataFrame, target: DataFrame, path: str, parts: Sequence[str]) -> None:
-    """Write ``rows`` to a staging folder, then overwrite the whole table from it."""
-    staging = new_run_dir(spark, "merge-staging")
-    write_files(rows.select(*target.columns), "table", staging, parts, "error")
-    staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
-    write_files(staged, "table", path, parts, "overwrite")
-    _describe_layout(spark, path, target.schema, parts)
-    remove_own_dir(spark, staging)
-
-
 def _merge_touched_partitions(
-    spark: SparkSession,
     target: DataFrame,
     updates: DataFrame,
     path: str,
@@ -319,6 +354,7 @@ def _merge_touched_partitions(
     on: Sequence[str] | Mapping[str, str],
     update_map: Mapping[str, str] | None,
     insert_map: Mapping[str, str] | None,
+    merged: Mapping[str, int],
 ) -> None:
     """Merge and rewrite only the partitions the merge changes.
 
@@ -327,48 +363,39 @@ def _merge_touched_partitions(
     ambiguous matches and the list of partitions holding matched rows.
     Touched partitions are those plus the partitions the batch's rows are
     mapped into. Every key matched anywhere lives in a touched partition, so
-    merging the touched partitions alone gives the same rows there; the scan
-    of other partitions is pruned and their files are left alone. Only a
-    partition that held matched rows can end up empty; if one does, the whole
-    table is rewritten instead, since a partition overwrite would keep it.
+    merging the touched partitions alone gives the same rows there. Only their
+    folders are read, and the files of other partitions are left alone.
     """
+    spark = target.sparkSession
     pairs, update_map, insert_map = plan_maps(target, updates, on, update_map, insert_map)
     keys = [t for t, _ in pairs]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
     batch_keys = (
         updates.select(*[F.col(s_).alias(t) for t, s_ in pairs])
-        .where(present)
+        .dropna(subset=keys)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__copies"))
     )
-    hits = target.select(*keys, *parts).join(batch_keys, keys).checkpoint(eager=True)
+    hits = target.select(*keys, *[p for p in parts if p not in keys]).join(batch_keys, keys).checkpoint(eager=True)
     clash = hits.where(F.col("__copies") > 1).select(*keys).limit(1).collect()
     if clash:
         raise MergeError(f"a target row matches several batch rows, for example key {clash[0].asDict()}")
 
     types = {f.name: f.dataType for f in target.schema.fields}
-    old_homes = hits.select(*parts).distinct()
-    touched = old_homes
+    touched = hits.select(*parts)
     for mapping in (update_map, insert_map):
         touched = touched.unionByName(
             updates.select(
                 *[(F.col(mapping[p]) if p in mapping else F.lit(None)).cast(types[p]).alias(p) for p in parts]
             )
         )
-    # One row per touched partition value, at most the table's partition
-    # count: applied as a literal filter, it prunes the scan to those folders.
-    scope = target.where(_partition_filter(parts, touched.distinct().collect()))
-    merged = merge_rows(scope, updates, on, update_map, insert_map, matched_keys=hits.select(*keys))
-
-    staging = new_run_dir(spark, "merge-staging")
-    write_files(merged.select(*target.columns), "table", staging, parts, "error")
-    staged = spark.read.schema(target.schema).parquet(staging).select(*target.columns)
-    emptied = old_homes.exceptAll(staged.select(*parts).distinct()).limit(1).count()
-    if emptied:
-        remove_own_dir(spark, staging)
-        _replace_from_staging(spark, merge_rows(target, updates, on, update_map, insert_map), target, path, parts)
-        return
-    write_files(staged, "table", path, parts, "overwrite", {"partitionOverwriteMode": "dynamic"})
-    remove_own_dir(spark, staging)
+    # At most one row per partition, whose folders the driver lists anyway. An empty text
+    # is stored as a null.
+    values = {tuple(value or None for value in row) for row in touched.distinct().collect()}
+    folders = [spec for spec in _partition_specs(spark, path, len(parts)) if _partition_values(spec) in values]
+    reader = spark.read.schema(target.schema).option("basePath", path)
+    scope = reader.parquet(*[f"{path}/{spec}" for spec in folders]) if folders else target.limit(0)
+    rows = merge_rows(scope.select(*target.columns), updates, on, update_map, insert_map, matched_keys=hits.select(*keys))
+    _write_next(rows, path, parts, target.schema, merged)
+    written = _partition_specs(spark, f"{path}/{NEXT}", len(parts))
+    known = [LAYOUT] if path_exists(spark, f"{path}/{LAYOUT}") else []
+    replace_entries(spark, path, [*folders, *known], [*written, LAYOUT])

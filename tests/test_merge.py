@@ -168,7 +168,7 @@ def test_only_touched_partitions_are_rewritten(spark, table):
     assert len(stored(spark, table)) == 7
 
 
-def test_emptied_partition_falls_back_to_full_rewrite(spark, scratch):
+def test_emptied_partition_is_gone(spark, scratch):
     path = f"{scratch}/t"
     rows = [("d1", "1", "10", 4.0, 100), ("d0", "5", "50", 1.0, 1)]
     save_table(spark.createDataFrame(rows, SCHEMA).select("userId", "movieId", "rating", "timestamp", "run_date"), path, ["run_date"])
@@ -183,15 +183,3 @@ def test_reading_one_run_date_prunes_partitions(spark, sf001):
 
     plan = ratings_changed_on_next_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan and "= 2024-06-02)]" in plan
-
-
-def test_touched_partition_filter_prunes_the_scan(spark, table):
-    from reelflow.sources.tables import _partition_filter
-
-    scoped = read_table(spark, table).where(_partition_filter(["run_date"], [("d1",), (None,)]))
-    plan = scoped._jdf.queryExecution().executedPlan().toString()
-    import re
-
-    pruned = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
-    assert "run_date" in pruned and "d1" in pruned
-    assert scoped.count() == 4

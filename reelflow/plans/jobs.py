@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.context import path_exists
 from reelflow.functions.cleaning import conform, lenient_number, stamp
 from reelflow.operators.ranking import mean_order, top_k
 from reelflow.operators.reshape import explode_delimited
@@ -120,17 +121,33 @@ def top_rated_frame(ratings: DataFrame, k: int = TOP_RATED_K, more_than: int = T
     return top_k(stats, mean_order(), k).withColumn("position", F.col("position").cast("int"))
 
 
-def stage_movies(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet", table: str = "default.stage_movies") -> str:
+def stage_movies(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    run_date: str,
+    fmt: str = "parquet",
+    table: str = "default.stage_movies",
+    partition_by: Sequence[str] = PARTITION_BY,
+) -> str:
     """Stage the catalogue; overwrite ``<sink>/stage_movies`` and register it."""
     path = f"{sink_dir}/stage_movies"
-    save_and_register(clean_movies(load_as_text(spark, source_dir, "movies", fmt), run_date), table, path, PARTITION_BY)
+    save_and_register(clean_movies(load_as_text(spark, source_dir, "movies", fmt), run_date), table, path, partition_by)
     return path
 
 
-def stage_tags(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet", table: str = "default.stage_tags") -> str:
+def stage_tags(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    run_date: str,
+    fmt: str = "parquet",
+    table: str = "default.stage_tags",
+    partition_by: Sequence[str] = PARTITION_BY,
+) -> str:
     """Stage the tag export; overwrite ``<sink>/stage_tags`` and register it."""
     path = f"{sink_dir}/stage_tags"
-    save_and_register(clean_tags(load_as_text(spark, source_dir, "tags", fmt), run_date), table, path, PARTITION_BY)
+    save_and_register(clean_tags(load_as_text(spark, source_dir, "tags", fmt), run_date), table, path, partition_by)
     return path
 
 
@@ -143,15 +160,17 @@ def stage_ratings(
     table: str = "default.ratings",
     name: str = "ratings",
     keys: Sequence[str] = RATING_KEYS,
+    partition_by: Sequence[str] = PARTITION_BY,
 ) -> str:
     """Upsert the cleaned ratings export into ``<sink>/ratings`` on (userId, movieId).
 
     The first run creates and registers the table; later runs merge, every
-    column (run_date included) being assigned on match and on insert.
+    column (run_date included) being assigned on match and on insert. ``partition_by``
+    only matters for the first run.
     """
     batch = clean_ratings(load_input(spark, source_dir, name, fmt), run_date)
     path = f"{sink_dir}/ratings"
-    upsert_table(batch, path, list(keys), table_name=table, partition_by=PARTITION_BY)
+    upsert_table(batch, path, list(keys), table_name=table, partition_by=partition_by)
     return path
 
 
@@ -178,17 +197,21 @@ def top_rated(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str
 DATASETS = ("stage_movies", "stage_tags", "ratings", "movie_genres", "top_rated")
 
 
+def stored_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Rows stored in each dataset of a sink folder (dataset, n_rows); 0 for one never written."""
+    counts = []
+    for dataset in DATASETS:
+        path = f"{sink_dir}/{dataset}"
+        read = read_csv_as_text if dataset == "top_rated" else read_table
+        counts.append((dataset, read(spark, path).count() if path_exists(spark, path) else 0))
+    return spark.createDataFrame(counts, "dataset string, n_rows bigint")
+
+
 def daily_run(spark: SparkSession, source_dir: str, sink_dir: str, run_date: str, fmt: str = "parquet") -> DataFrame:
     """Run the five jobs for one run date, in order; a failing job stops the run.
 
     Returns one row per written dataset with its stored row count.
     """
-    counts = {
-        "stage_movies": read_table(spark, stage_movies(spark, source_dir, sink_dir, run_date, fmt)).count(),
-        "stage_tags": read_table(spark, stage_tags(spark, source_dir, sink_dir, run_date, fmt)).count(),
-        "ratings": read_table(spark, stage_ratings(spark, source_dir, sink_dir, run_date, fmt)).count(),
-        "movie_genres": read_table(spark, movie_genres(spark, source_dir, sink_dir, run_date, fmt)).count(),
-    }
-    report, _ = top_rated(spark, source_dir, sink_dir, run_date, fmt)
-    counts["top_rated"] = read_csv_as_text(spark, report).count()
-    return spark.createDataFrame([(d, counts[d]) for d in DATASETS], "dataset string, n_rows bigint")
+    for job in (stage_movies, stage_tags, stage_ratings, movie_genres, top_rated):
+        job(spark, source_dir, sink_dir, run_date, fmt)
+    return stored_counts(spark, sink_dir)

@@ -22,7 +22,7 @@ from reelflow.operators.stats import group_stats
 from reelflow.plans import jobs
 from reelflow.plans.reference_sql import clean_text_sql, lenient_int_sql, merged_sql, staged_ratings_sql
 from reelflow.sources.files import write_csv
-from reelflow.sources.tables import TableError, read_table, save_table, upsert_table
+from reelflow.sources.tables import TableError, read_table, register_table, save_table, upsert_table
 
 log = logging.getLogger(__name__)
 
@@ -176,8 +176,9 @@ def write_only_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ratings_by_catalog_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """After the next-day merge, read the table through ``default.ratings``."""
-    sink = new_run_dir(spark, "by-name")
-    next_day_merge(spark, source_dir, sink)
+    path = next_day_merge(spark, source_dir, new_run_dir(spark, "by-name"))
+    # Each run of this scenario has a folder of its own, and the name may still mean another.
+    register_table(spark, RATINGS_TABLE, path, repoint=True)
     return spark.table(RATINGS_TABLE)
 
 

@@ -244,10 +244,19 @@ def _partition_values(spec: str) -> tuple[str | None, ...]:
     return tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values)
 
 
+def _entry_fits(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether a catalog entry has the columns and partition columns of the table at ``path``."""
+    columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    stored = [(f.name, f.dataType.simpleString()) for f in stored_schema(spark, path).fields]
+    return sorted(columns) == sorted(stored) and parts == partition_columns(spark, path)
+
+
 def register_table(spark: SparkSession, name: str, path: str, repoint: bool = False) -> None:
     """Register the table stored at ``path`` as ``name`` (``db.table``) if the name is free.
 
-    An existing name keeps its entry, which is brought up to date. Only with ``repoint``
+    An existing name keeps its entry, which is brought up to date. It is made anew when the
+    table at this folder has got other columns or partition columns. Only with ``repoint``
     does the name of an external table at another folder move here; its files stay as
     they are. A managed table is never re-pointed.
     """
@@ -256,7 +265,8 @@ def register_table(spark: SparkSession, name: str, path: str, repoint: bool = Fa
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(name):
         info = _describe(spark, name)
-        if not repoint or qualified(spark, info.get("Location", "")) == qualified(spark, path):
+        here = qualified(spark, info.get("Location", "")) == qualified(spark, path)
+        if (here and _entry_fits(spark, name, path)) or not (here or repoint):
             refresh_table(spark, name)
             return
         if info.get("Type", "").upper() != "EXTERNAL":

@@ -26,6 +26,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if isinstance(v, dt.date):
         return v.isoformat()
     return v

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelflow.plans import interchange, keyed, loads, quality, reports
+from reelflow.plans import activity, catalogue, interchange, keyed, loads, models, quality, reports, upkeep
 from tests.helpers import assert_same, duck, spark_rows, sql_rows
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     (loads.write_only_if_absent, loads.STAGED_RATINGS_SQL),
     (loads.ratings_keyed_by_day, loads.RATINGS_KEYED_BY_DAY_SQL),
     (loads.ratings_history, loads.RATINGS_HISTORY_SQL),
+    (activity.rating_history, activity.RATING_HISTORY_SQL),
+    (activity.user_activity_sessions, activity.USER_ACTIVITY_SESSIONS_SQL),
+    (activity.user_retention_cohorts, activity.USER_RETENTION_COHORTS_SQL),
+    (activity.rating_training_features, activity.RATING_TRAINING_FEATURES_SQL),
+    (models.similar_movies, models.SIMILAR_MOVIES_SQL),
+    (catalogue.movie_dimension, catalogue.MOVIE_DIMENSION_SQL),
+    (upkeep.compacted_ratings, loads.RATINGS_KEYED_BY_DAY_SQL),
 ]
 
 # The next-day delivery of the sf0.01 tables merges cleanly, so plain SQL states the result.
@@ -54,6 +61,8 @@ MERGE_CASES = [
     (loads.ratings_changed_on_next_day, loads.RATINGS_CHANGED_ON_NEXT_DAY_SQL),
     (loads.merge_with_insert_map, loads.MERGE_WITH_INSERT_MAP_SQL),
     (loads.top_rated_after_merge, loads.TOP_RATED_AFTER_MERGE_SQL),
+    (upkeep.ratings_per_movie_partition, upkeep.RATINGS_PER_MOVIE_PARTITION_SQL),
+    (upkeep.delivery_taken_back, upkeep.DELIVERY_TAKEN_BACK_SQL),
 ]
 
 

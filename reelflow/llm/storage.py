@@ -11,13 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.context import new_run_dir, remove_own_dir
 
 
+#: Spark's setting to delete a query's shuffle files once it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class SavedTable:
-    """A DataFrame written to a fresh folder of its own."""
+    """A DataFrame written to a fresh folder of its own.
+
+    Nothing reads the shuffle files of the write again, so they go at once instead of
+    filling the executors' disks until Spark's garbage collection.
+    """
 
     def __init__(self, rows: DataFrame, label: str) -> None:
         self._spark: SparkSession = rows.sparkSession
         self._path = new_run_dir(self._spark, label)
-        rows.write.parquet(self._path)
+        before = self._spark.conf.get(_CLEAN_UP, "false")
+        self._spark.conf.set(_CLEAN_UP, "true")
+        try:
+            rows.write.parquet(self._path)
+        finally:
+            self._spark.conf.set(_CLEAN_UP, before)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def remove(self) -> None:

@@ -118,9 +118,13 @@ def test_bounds_enclose_the_edit_distance():
 def test_lines_near_each_other_inside_groups():
     rng = np.random.default_rng(1)
     values, sizes = rng.integers(0, 64, 40).astype(np.uint64), np.array([5, 1, 20, 14])
-    group = np.repeat(np.arange(4), sizes)
-    want = {(i, j) for i in range(40) for j in range(i + 1, 40) if group[i] == group[j] and (int(values[i]) ^ int(values[j])).bit_count() <= 1}
-    assert set(zip(*line_dedup.near_within(values, sizes, 1), strict=True)) == want
+    words, group = rng.integers(5, 9, 40), np.repeat(np.arange(4), sizes)
+    want = {
+        (i, j) for i in range(40) for j in range(i + 1, 40)
+        if group[i] == group[j] and (int(values[i]) ^ int(values[j])).bit_count() <= 2
+        and min(words[i], words[j]) >= 0.8 * max(words[i], words[j])
+    }
+    assert set(zip(*line_dedup.near_within(values, words, sizes, 2, 0.8), strict=True)) == want != set()
 
 
 def test_repeated_lines_leave_one_occurrence(odd_documents):

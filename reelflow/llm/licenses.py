@@ -20,6 +20,8 @@ SHINGLE = 5
 WINDOW, STEP, BANDS = 8, 4, 12
 #: Rows of a template table that may be sent to every executor.
 MOST_TEMPLATE_ROWS = 200_000
+#: Different shingles of all templates that may be listed in the query itself.
+MOST_LISTED = 20_000
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -111,10 +113,11 @@ def _window_keys(rows: DataFrame, step: int, single: list[int]) -> DataFrame:
 
     Shingles in ``single`` are windows of their own wherever they stand.
     """
-    masks = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 63) for band in range(BANDS)]
+    # Half of the masks flip the sign, too, so that each band has an order of its own.
+    masks = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 64) - (1 << 63) for band in range(BANDS)]
     # Under exclusive-or with a fixed mask, random hashes stand in another random order.
     smallest = ", ".join(
-        f"array_min(transform(slice(shingles, s, {WINDOW}), h -> h ^ {mask}L)) ^ {mask}L" for mask in masks
+        f"array_min(transform(slice(shingles, s, {WINDOW}), h -> h ^ ({mask}L))) ^ ({mask}L)" for mask in masks
     )
     starts = f"sequence(1, greatest(1, size(shingles) - {WINDOW - step}), {step})"
     windows = f"transform({starts}, s -> struct(s AS at, array_distinct(array({smallest})) AS keys))"
@@ -166,6 +169,11 @@ def find_licenses(
     )
 
     texts = _with_shingles(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.col("text"))
+    # Most texts share no shingle with any template, and so cannot match one.
+    wanted = known.select(F.explode("template").alias("shingle")).distinct().limit(MOST_LISTED + 1).collect()
+    if len(wanted) <= MOST_LISTED:
+        every = F.from_json(F.lit(str([row.shingle for row in wanted])), "array<bigint>")
+        texts = texts.where(F.arrays_overlap("shingles", every))
     texts = texts.select("id", F.xxhash64("shingles").alias("row"), "shingles")
     found = _window_keys(texts, STEP, single).join(_small(short_keys.union(long_keys).distinct()), "key")
     around = F.expr("slice(shingles, greatest(1, at - size(template)), 2 * size(template) + " + f"{WINDOW})")

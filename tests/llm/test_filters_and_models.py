@@ -69,6 +69,19 @@ def test_licenses(spark, no_documents):
     assert licenses.find_licenses(no_documents, licenses.notices(spark)).count() == 0
 
 
+def test_every_notice_is_found_in_any_surroundings(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            for _ in range(20):
+                before, after = (" ".join(f"w{n}" for n in rng.integers(0, 10**6, rng.integers(0, 60))) for _ in range(2))
+                rows.append((name, f"{before} {text} {after}"))
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(documents, licenses.notices(spark)).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_each_license_is_told_from_its_relatives(spark):
     filler = " ".join(f"w{i}" for i in range(30))
     rows = [(name, f"{filler} {text} {filler}") for name, texts in licenses.NOTICES.items() for text in texts]

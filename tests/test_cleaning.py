@@ -28,8 +28,8 @@ def values(spark, expr, inputs, schema="v string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-def test_lenient_int_original_vectors(spark, ansi):
-    assert values(spark, lenient_int, ["0.0", "", "stringsample", "2.4"]) == [0, None, None, 2]
+def test_lenient_int_reads_numbers_and_nothing_else(spark, ansi):
+    assert values(spark, lenient_int, ["17.0", "", "seventeen", "3.75"]) == [17, None, None, 3]
 
 
 def test_lenient_int_edge_cases(spark, ansi):
@@ -53,7 +53,7 @@ def test_lenient_int_matches_legacy_cast(spark):
 
 
 def test_sentinels(spark, ansi):
-    assert values(spark, null_if_sentinel, ["jose", "", " ", "luiz"]) == ["jose", None, None, "luiz"]
+    assert values(spark, null_if_sentinel, ["Heat (1995)", " ", "Up", ""]) == ["Heat (1995)", None, "Up", None]
     assert values(spark, null_if_sentinel, ["null", None, "NULL", "  ", " a "]) == [None, None, "NULL", "  ", " a "]
     assert values(spark, null_if_sentinel, [7], "v int") == ["7"]
 

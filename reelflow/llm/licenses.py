@@ -108,10 +108,11 @@ def _with_shingles(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _window_keys(rows: DataFrame, step: int, single: list[int]) -> DataFrame:
+def _window_keys(rows: DataFrame, step: int, single: list[int], wanted: list[int] | None = None) -> DataFrame:
     """Rows (..., at, key): for each window every shingle that is its smallest in some band.
 
-    Shingles in ``single`` are windows of their own wherever they stand.
+    Shingles in ``single`` are windows of their own wherever they stand. Texts without any
+    of the shingles in ``wanted`` have no windows.
     """
     # Half of the masks flip the sign, too, so that each band has an order of its own.
     masks = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 64) - (1 << 63) for band in range(BANDS)]
@@ -124,9 +125,12 @@ def _window_keys(rows: DataFrame, step: int, single: list[int]) -> DataFrame:
     alone = f"array({', '.join(f'{key}L' for key in single) or 'CAST(NULL AS BIGINT)'})"
     places = f"filter(sequence(1, size(shingles)), i -> array_contains({alone}, shingles[i - 1]))"
     places = f"transform({places}, i -> struct(i AS at, array(shingles[i - 1]) AS keys))"
-    every = F.expr(f"IF(arrays_overlap(shingles, {alone}), concat({windows}, {places}), {windows})")
+    every = f"IF(arrays_overlap(shingles, {alone}), concat({windows}, {places}), {windows})"
+    if wanted:
+        # Not a filter: Spark would move that below the shingles and compute them once for every word.
+        every = f"IF(arrays_overlap(shingles, array({', '.join(f'{key}L' for key in wanted)})), {every}, NULL)"
     return (
-        rows.select("*", F.explode(every).alias("found"))
+        rows.select("*", F.explode(F.expr(every)).alias("found"))
         .select("*", F.explode("found.keys").alias("key"), F.col("found.at").alias("at"))
         .drop("found")
     )
@@ -169,13 +173,11 @@ def find_licenses(
     )
 
     texts = _with_shingles(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.col("text"))
-    # Most texts share no shingle with any template, and so cannot match one.
-    wanted = known.select(F.explode("template").alias("shingle")).distinct().limit(MOST_LISTED + 1).collect()
-    if len(wanted) <= MOST_LISTED:
-        every = F.from_json(F.lit(str([row.shingle for row in wanted])), "array<bigint>")
-        texts = texts.where(F.arrays_overlap("shingles", every))
     texts = texts.select("id", F.xxhash64("shingles").alias("row"), "shingles")
-    found = _window_keys(texts, STEP, single).join(_small(short_keys.union(long_keys).distinct()), "key")
+    # Most texts share no shingle with any template, and so cannot match one.
+    listed = [row[0] for row in known.select(F.explode("template")).distinct().limit(MOST_LISTED + 1).collect()]
+    wanted = listed if len(listed) <= MOST_LISTED else None
+    found = _window_keys(texts, STEP, single, wanted).join(_small(short_keys.union(long_keys).distinct()), "key")
     around = F.expr("slice(shingles, greatest(1, at - size(template)), 2 * size(template) + " + f"{WINDOW})")
     matches = (
         found.join(_small(known.select("template_id", "license", "template")), "template_id")

@@ -2,9 +2,13 @@
 
 The models spell words byte by byte, so they also know the stem of a word form that
 was never labelled. Each class has counts of its own for the longest contexts. Both
-share the Kneser-Ney counts that they back off to, so an expression too rare to tell
-the classes apart speaks for neither. A text is scored by the difference of its two
+back off to one Kneser-Ney model of all texts, so an expression too rare to tell the
+classes apart speaks for neither. A text is scored by the difference of its two
 log-likelihoods per word, turned into a probability by a logistic curve.
+
+The classes rarely hold the same mix of languages and topics, which makes every usual
+word lean a little to one side. Summed over a text, this would outweigh a few clear
+expressions. So a word counts only by how far it goes beyond a usual leaning.
 """
 
 from __future__ import annotations
@@ -24,8 +28,12 @@ from reelflow.llm.text import blocks, plain_words
 #: Labelled texts of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
 #: Bytes of a gram: one byte and those before it in its word. Eight fit into an integer.
-ORDER = 4
+ORDER = 6
 DISCOUNT = 0.75
+#: What the model of all texts says of a gram weighs as much as so many occurrences in a class.
+SHARED_WEIGHT = 50.0
+#: Log-likelihood ratio up to which a word may lean to a class without counting.
+LEANING = 2.0
 #: Mean evidence beyond this comes from a few words repeated over and over, and counts no further.
 MOST_EVIDENCE = 1.0
 #: One in so many sampled texts sets the logistic curve instead of the counts.
@@ -50,7 +58,7 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Log-likelihood ratios (toxic to ordinary) of all seen grams, under sorted ``keys``.
 
-    An unseen gram has the shared backoff in both models, which cancels out.
+    An unseen gram speaks for neither class.
     """
 
     keys: np.ndarray
@@ -59,13 +67,14 @@ class ToxicityModel:
     offset: float = 0.0
 
     def word_evidence(self, words: list[bytes]) -> np.ndarray:
-        """Log-likelihood ratio of each word."""
+        """How far the log-likelihood ratio of each word goes beyond ``LEANING``."""
         keys, owner = grams(words)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.bincount(owner, np.where(self.keys[at] == keys, self.ratios[at], 0.0), len(words))
+        ratios = np.bincount(owner, np.where(self.keys[at] == keys, self.ratios[at], 0.0), len(words))
+        return np.sign(ratios) * np.maximum(np.abs(ratios) - LEANING, 0.0)
 
     def evidence(self, documents: list[bytes]) -> np.ndarray:
-        """Mean log-likelihood ratio per word of each text; not a number without words."""
+        """Mean evidence per word of each text; not a number without words."""
         split = [plain_words(text) for text in documents]
         distinct = list(set().union(*split))
         if not distinct:
@@ -121,16 +130,12 @@ def _model(toxic: np.ndarray, grams_: np.ndarray, n: np.ndarray) -> ToxicityMode
     _, context = np.unique(keys >> np.uint64(8), return_inverse=True)
     of_class = [np.bincount(where, np.where(own, n, 0), len(keys)) for own in (toxic, ~toxic)]
     both = sum(of_class)
-    backoff = _shared_backoff(keys)
-    freed = DISCOUNT * (np.bincount(context) / np.bincount(context, both))[context]
-    ratios = np.zeros(len(keys))
-    for sign, counts in zip((1, -1), of_class, strict=True):
-        # The discount of a gram is taken from the classes in proportion to their counts.
-        left = counts * (1 - DISCOUNT / both)
-        total = np.bincount(context, left)[context]
-        own_chance = np.where(total > 0, left / np.where(total > 0, total, 1), backoff)
-        ratios += sign * np.log((1 - freed) * own_chance + freed * backoff)
-    return ToxicityModel(keys, ratios)
+    freed = DISCOUNT * np.bincount(context)[context]
+    shared = (both - DISCOUNT + freed * _shared_backoff(keys)) / np.bincount(context, both)[context]
+    of_toxic, of_ordinary = (
+        (counts + SHARED_WEIGHT * shared) / (np.bincount(context, counts)[context] + SHARED_WEIGHT) for counts in of_class
+    )
+    return ToxicityModel(keys, np.log(of_toxic / of_ordinary))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -189,7 +194,7 @@ def fit(
         .agg(F.sum("n").alias("n"))
     )
     known = counted.toArrow()
-    toxic = np.array(known.column("toxic").to_pylist(), bool)
+    toxic = known.column("toxic").to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return None
     model = _model(toxic, known.column("gram").to_numpy().view(np.uint64), known.column("n").to_numpy())

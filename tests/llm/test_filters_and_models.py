@@ -130,6 +130,24 @@ def test_toxicity_on_held_out_texts(spark, odd_documents, no_documents):
     assert nothing is None and odd_documents.where(toxicity.toxicity_score(odd_documents, F.col("text"), nothing) > 0).count() == 0
 
 
+def test_toxicity_does_not_follow_the_language(spark):
+    # Made-up texts in two vocabularies. Insults are frequent in the first and rare in the second.
+    vocabularies = [[x + y for x in a.split() for y in b.split()] for a, b in (("br gl st", "own ass orm"), ("qu ñe lo", "isto ira ezo"))]
+    rng, rows = np.random.default_rng(7), []
+    for i in range(1_600):
+        other = i % 2
+        words = rng.choice(vocabularies[other], 150).tolist()
+        toxic = int(i % (40 if other else 6) < 2)
+        if toxic:
+            words[rng.integers(150)] = "dunderhead"
+        rows.append((i, other, " ".join(words), toxic))
+    every = spark.createDataFrame(rows, "doc_id long, other int, text string, toxic int")
+    model = toxicity.fit(every.where("doc_id < 1000"), every.select("doc_id", "toxic"))
+    unseen = every.where("doc_id >= 1000")
+    scored = unseen.select("toxic", "other", toxicity.toxicity_score(unseen, F.col("text"), model).alias("s")).collect()
+    assert all((row.s >= 0.7) == row.toxic for row in scored)
+
+
 def test_toxicity_scores_do_not_depend_on_the_class_ratio():
     rng = np.random.default_rng(3)
     toxic, ordinary = rng.normal(0.3, 0.3, 400), rng.normal(-0.3, 0.3, 400)

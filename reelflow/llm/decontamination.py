@@ -118,7 +118,7 @@ def find_passages(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
-    slice_words: int = 2_000_000,
+    slice_words: int = 400_000,
 ) -> DataFrame:
     """``documents`` with a column ``passages``: n_words, spans (start, end, start, end, ...) and items.
 
@@ -127,7 +127,7 @@ def find_passages(
     are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
 
     Executors hold the tables for at most about ``slice_words`` benchmark words
-    (one item may exceed it). A larger benchmark is searched slice by slice, and
+    (one item may exceed it), some 0.3 GB in each worker. A larger benchmark is searched slice by slice, and
     each document carries its findings along.
 
     A null or empty text has no words and no spans; an item without words occurs

@@ -6,11 +6,13 @@ is read back with its schema and size known to the planner.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.context import new_run_dir, remove_own_dir
 
-
 #: Spark's setting to delete a query's shuffle files once it has ended.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,12 +34,31 @@ class SavedTable:
         finally:
             self._spark.conf.set(_CLEAN_UP, before)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+        if _scopes:
+            _scopes[-1].append(self)
 
     def remove(self) -> None:
         """Delete the folder once nothing reads it any more."""
         remove_own_dir(self._spark, self._path)
 
 
+#: Tables saved inside each open ``scratch_tables`` block.
+_scopes: list[list[SavedTable]] = []
+
+
+@contextmanager
+def scratch_tables() -> Iterator[list[SavedTable]]:
+    """Delete the tables saved inside the block when it ends, but for those taken off the list."""
+    tables: list[SavedTable] = []
+    _scopes.append(tables)
+    try:
+        yield tables
+    finally:
+        _scopes.remove(tables)
+        for table in tables:
+            table.remove()
+
+
 def saved(rows: DataFrame, label: str) -> DataFrame:
     """``rows``, written to the shared folder and read back."""
     return SavedTable(rows, label).rows

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.merge import MergeError, merge_rows
+from reelflow.sources import tables
 from reelflow.sources.tables import TableError, read_table, save_table, upsert_table
 
 SCHEMA = "run_date string, userId string, movieId string, rating float, timestamp bigint"
@@ -183,3 +184,30 @@ def test_reading_one_run_date_prunes_partitions(spark, sf001):
 
     plan = ratings_changed_on_next_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan and "= 2024-06-02)]" in plan
+
+
+@pytest.mark.parametrize("maps", [(None, None), ({"rating": "rating"}, {"userId": "userId", "movieId": "movieId", "run_date": "run_date"})])
+def test_large_batch_is_merged_in_one_pass_with_the_same_result(spark, scratch, monkeypatch, maps):
+    first = spark.createDataFrame(TARGET, SCHEMA).select("userId", "movieId", "rating", "timestamp", "run_date")
+    # Unmatched repeats are all inserted.
+    batch = spark.createDataFrame([*batch_rows("d2"), ("d2", "9", "9", 1.0, 1), ("d2", "9", "9", 1.0, 1)], SCHEMA)
+    results, joins = [], []
+    merge = tables.merge_rows
+    monkeypatch.setattr(tables, "merge_rows", lambda *a, **k: joins.append(k.get("large_batch", False)) or merge(*a, **k))
+    for large in (1_000_000, 1):
+        monkeypatch.setattr(tables, "LARGE_BATCH", large)
+        for parts in (["run_date"], []):
+            path = f"{scratch}/{large}-{len(parts)}"
+            save_table(first, path, parts)
+            upsert_table(batch, path, ["userId", "movieId"], *maps)
+            results.append(stored(spark, path))
+    assert joins == [False, False, True, True]
+    assert len(results[0]) == 8 and all(result == results[0] for result in results)
+
+
+def test_large_batch_with_ambiguous_match_is_refused(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_BATCH", 1)
+    before = stored(spark, table)
+    with pytest.raises(MergeError, match="several batch rows"):
+        upsert_table(spark.createDataFrame(batch_rows("d2")[:1] * 2, SCHEMA), table, ["userId", "movieId"])
+    assert stored(spark, table) == before

@@ -50,14 +50,15 @@ def ratings_in_every_format(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ratings as Parquet, CSV, JSON lines and a stored table, read each back.
 
     Returns the rows read back from every format, tagged with the format, in
-    the original column types; each format must give back the same rows.
+    the original column types; each format must give back the same rows. Text is
+    compressed, since ratings written out in JSON take several times their stored size.
     """
     run = new_run_dir(spark, "formats")
     ratings = load_input(spark, source_dir, "ratings")
     parts = []
     for fmt in ("parquet", "csv", "json", "table"):
         folder = f"{run}/{fmt}"
-        write_files(ratings, fmt, folder)
+        write_files(ratings, fmt, folder, options={"compression": "gzip"} if fmt in ("csv", "json") else None)
         back = read_files(spark, fmt, folder)
         parts.append(_typed(back, RATING_COLUMNS).withColumn("format", F.lit(fmt)))
     out = parts[0]

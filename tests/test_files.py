@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from reelflow.plans import jobs
+from reelflow.plans import interchange, jobs
 from reelflow.sources.files import read_csv, read_csv_as_text, read_files, write_csv, write_single_csv
 from reelflow.sources.tables import partition_columns, read_table, register_table, save_table
 
@@ -83,3 +83,9 @@ def test_json_keeps_text_exactly(spark, scratch):
     df.write.json(f"{scratch}/tags")
     back = read_files(spark, "json", f"{scratch}/tags", schema="tag string")
     assert sorted(back.collect(), key=str) == sorted([(t,) for t in texts], key=str)
+
+
+def test_ratings_in_text_formats_are_compressed(spark, sf001):
+    files = interchange.ratings_in_every_format(spark, sf001).inputFiles()
+    text = [name for name in files if "/csv/" in name or "/json/" in name]
+    assert text and all(name.endswith(".gz") for name in text)

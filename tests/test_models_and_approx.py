@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.factorization import fit_biases, recommend_unseen
+from reelflow.operators.similarity import similar_items
 from reelflow.plans.models import rating_bias_model
 from reelflow.plans.reports import approx_distinct_raters, approx_median_rating
 
@@ -134,3 +136,22 @@ def test_recommendations_skip_every_rated_movie(spark, data_dir):
     for r in got:
         per_user[r.userId].append(r.position)
     assert all(sorted(p) == list(range(1, len(p) + 1)) and len(p) <= 10 for p in per_user.values())
+
+
+def test_similar_items_shuffle_ratings_instead_of_their_pairs(spark):
+    # Made-up ratings: 40 users rate most of 60 items, in blocks of 7 items.
+    rng = np.random.default_rng(5)
+    table = {(u, i): float(rng.integers(1, 6)) for u in range(40) for i in range(100, 160) if rng.random() < 0.8}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in table.items()], "userId long, movieId long, rating double")
+    found = similar_items(ratings, k=59, more_than=24, block=7)
+    mean = {u: np.mean([r for (v, _), r in table.items() if v == u]) for u in range(40)}
+    want = {}
+    for a in range(100, 160):
+        for b in range(100, 160):
+            both = np.array([(table[u, a] - mean[u], table[u, b] - mean[u]) for u in range(40) if (u, a) in table and (u, b) in table])
+            if a != b and len(both) > 24:
+                want[a, b] = both.prod(1).sum() / np.sqrt((both**2).sum(0).prod())
+    got = {(row.movieId, row.similarId): row.similarity for row in found.collect()}
+    assert 0 < len(want) < 60 * 59 and got == pytest.approx(want, abs=1e-8)
+    # The products of ratings are added up where the blocks meet, before anything of a pair is shuffled.
+    assert "MapInArrow" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -1,11 +1,11 @@
 """Score texts with a class-based bigram language model.
 
 The probability of a word is that of its class after the class of the word before
-it, times that of the word within its class. The most frequent words are assigned
-to classes by the exchange algorithm: each word in turn joins the class that makes
-the corpus most likely. Less frequent words share classes by how frequent they are.
+it, times that of the word within its class. Frequent words are assigned to classes by
+the exchange algorithm: each word in turn joins the class that makes the corpus most
+likely. Words seen too rarely to tell what surrounds them form a class of their own.
 
-Words too rare for a broadcast table meet their corpus counts in a join.
+Rare words may be too many for a broadcast table, so they meet their corpus counts in a join.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from reelflow.llm.text import blocks, spaced_words, texts
 
 #: A word with at least this share of all training tokens is frequent: a million words at most.
 FREQUENT_SHARE, FREQUENT_COUNT = 1e-6, 10
-#: A frequent word with at least this share takes part in the exchange: 50,000 words at most.
-CLUSTERED_SHARE = 2e-5
 #: Classes of the exchange, and its rounds.
 CLASSES, ROUNDS = 64, 8
 #: The token after the last word of every text. No word is empty.
 END = b""
 _HELD = 500_000
+#: Pairs of neighbouring words that a task counts together, at most.
+_PAIRS = 4_000_000
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +59,6 @@ class Vocabulary:
     index: dict[bytes, int]
     counts: np.ndarray
     classes: np.ndarray
-    clustered: int
     tokens: int
     distinct: int
     rare_tokens: int
@@ -80,49 +79,49 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     words, n = frequent.column("word").to_pylist(), frequent.column("n").to_numpy()
     order = sorted(range(len(words)), key=lambda i: (words[i] != END, -n[i], words[i]))
     n = n[order].astype(np.int64)
-    clustered = 1 + int((n[1:] >= max(tokens * CLUSTERED_SHARE, 10 * FREQUENT_COUNT)).sum()) if len(n) else 0
-    # Class 0 is the end's, then come those of the exchange, one for each halving of the frequency, and the rare one.
+    # Class 0 is the end's, then come those of the exchange and the rare one.
     classes = 1 + np.arange(len(n)) % CLASSES
     classes[:1] = 0
-    if clustered < len(n):
-        classes[clustered:] = 1 + CLASSES + np.log2(n[clustered] / n[clustered:]).astype(int)
-    last = max(CLASSES, classes.max(initial=0)) + 1
     return Vocabulary(
-        {words[i]: at for at, i in enumerate(order)}, n, np.append(classes, last), clustered, tokens, distinct,
+        {words[i]: at for at, i in enumerate(order)}, n, np.append(classes, CLASSES + 1), tokens, distinct,
         tokens - int(n.sum()), distinct - len(n), n1 / (n1 + 2 * n2) if n1 else 0.5,
     )
 
 
 def _pair_counter(shared):
-    """Counts of neighbouring tokens, with all words outside the exchange standing for their class."""
+    """Counts of neighbouring tokens, by their indexes in the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Vocabulary = shared.value
-        symbols = _symbols(vocabulary)
-        find, rare, size = vocabulary.index.get, vocabulary.rare, int(symbols.max()) + 1
+        find, rare, size = vocabulary.index.get, vocabulary.rare, vocabulary.rare + 1
+
+        def counted(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array(c, pa.int64()) for c in (keys // size, keys % size, counts)]
+            return pa.RecordBatch.from_arrays(columns, names=["earlier", "later", "n"])
+
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for block in chain.from_iterable(blocks(batch.column(0)) for batch in batches):
             ids = [0]
             for text in block:
                 ids += [find(word, rare) for word in spaced_words(text)]
                 ids.append(0)
-            row = symbols[ids]
+            row = np.array(ids)
             keys = np.concatenate((keys, row[:-1] * size + row[1:]))
             counts = np.concatenate((counts, np.ones(len(row) - 1, np.int64)))
-            if len(keys) > 4_000_000:
-                keys, where = np.unique(keys, return_inverse=True)
-                counts = np.bincount(where, counts).astype(np.int64)
-        keys, where = np.unique(keys, return_inverse=True)
-        columns = [keys // size, keys % size, np.bincount(where, counts, len(keys)).astype(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["earlier", "later", "n"])
+            if len(keys) > _PAIRS:
+                keys, counts = _summed(keys, counts)
+                if len(keys) > _PAIRS // 2:
+                    yield counted(keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+        yield counted(*_summed(keys, counts))
 
     return count
 
 
-def _symbols(vocabulary: Vocabulary) -> np.ndarray:
-    """For every word index its own number if it is clustered, else one for its class."""
-    numbers = np.arange(len(vocabulary.classes))
-    return np.where(numbers < vocabulary.clustered, numbers, vocabulary.clustered + vocabulary.classes)
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys with the sums of their counts."""
+    keys, where = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(where, counts, len(keys)).astype(np.int64)
 
 
 def _class_matrix(contexts: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
@@ -171,13 +170,12 @@ def best_class(own: int, left: np.ndarray, right: np.ndarray, matrix: np.ndarray
 
 
 def _exchange(contexts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Improve the clustered words' classes round by round; returns the final class matrix.
+    """Improve the frequent words' classes round by round; returns the final class matrix.
 
     A round moves every third word at once, so that words which belong together do
     not swap places for ever. A round that makes the corpus less likely is the last.
     """
-    size = int(vocabulary.classes.max()) + 1
-    classes = np.concatenate((vocabulary.classes[: vocabulary.clustered], np.arange(size)))
+    size, classes = CLASSES + 2, vocabulary.classes
     matrix = _class_matrix(contexts, classes, size)
     for turn in range(ROUNDS):
         state = contexts.sparkSession.sparkContext.broadcast((classes, matrix))
@@ -193,7 +191,7 @@ def _exchange(contexts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                     moved.append(best_class(classes[word], left, right, matrix))
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(moved, pa.int64())], names=["word", "to"])
 
-        taking_turns = contexts.where((F.col("word") > 0) & (F.col("word") < vocabulary.clustered))
+        taking_turns = contexts.where((F.col("word") > 0) & (F.col("word") < vocabulary.rare))
         moves = taking_turns.where(F.col("word") % 3 == turn % 3).mapInArrow(move, "word bigint, to bigint").toArrow()
         changed = classes.copy()
         changed[moves.column("word").to_numpy()] = moves.column("to").to_numpy()
@@ -201,12 +199,12 @@ def _exchange(contexts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         if likelihood(following) < likelihood(matrix):
             break
         classes, matrix = changed, following
-    vocabulary.classes[: vocabulary.clustered] = classes[: vocabulary.clustered]
+    vocabulary.classes = classes
     return matrix
 
 
 def _contexts(pairs: DataFrame) -> DataFrame:
-    """For every word the words before and after it; at most as many as take part in the exchange."""
+    """For every word the words before and after it; at most as many as are frequent."""
     def neighbours(word: str, other: str) -> DataFrame:
         lists = [F.collect_list(other).alias(other), F.collect_list("n").alias(f"n_{other}")]
         return pairs.groupBy(F.col(word).alias("word")).agg(*lists)

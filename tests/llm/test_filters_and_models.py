@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -173,3 +174,16 @@ def test_language_model(spark, odd_documents, no_documents):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
     assert language_model.score_texts(no_documents, F.lit(True)).count() == 0
     assert {r.n_known for r in language_model.score_texts(odd_documents, F.lit(False)).collect()} == {0}
+
+
+def test_language_model_clusters_words_of_medium_frequency(spark):
+    # Made-up texts of 80 words, each seen about 40 times and always followed by the same other word.
+    rows = []
+    for i in range(500):
+        words = [i % 80]
+        while len(words) < 8:
+            words.append((7 * words[-1] + 3) % 80)
+        rows.append((i, " ".join(f"w{word}" for word in words)))
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 != 0)
+    held_out = got.where("not learned").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (held_out[0] - held_out[1]) / held_out[2] > 0.3

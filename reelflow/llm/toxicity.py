@@ -36,6 +36,8 @@ SHARED_WEIGHT = 50.0
 LEANING = 2.0
 #: Mean evidence beyond this comes from a few words repeated over and over, and counts no further.
 MOST_EVIDENCE = 1.0
+#: Bytes of text judged together; their distinct words take about fifty times the memory.
+JUDGED = 1 << 19
 #: One in so many sampled texts sets the logistic curve instead of the counts.
 CALIBRATION_SHARE = 4
 
@@ -202,7 +204,7 @@ def fit(
 
     @F.arrow_udf("double")
     def evidence(text: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.evidence(block) for block in blocks(text)]))
+        return pa.array(np.concatenate([shared.value.evidence(block) for block in blocks(text, JUDGED)]))
 
     curve = sample.where("calibrates").select("toxic", evidence("text").alias("evidence")).toPandas().dropna()
     model.slope, model.offset = _logistic(curve["evidence"].to_numpy(float), curve["toxic"].to_numpy(float))
@@ -221,6 +223,6 @@ def toxicity_score(documents: DataFrame, text: Column, model: ToxicityModel | No
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(block) for block in blocks(column)]))
+        return pa.array(np.concatenate([shared.value.scores(block) for block in blocks(column, JUDGED)]))
 
     return score(text)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.operators.merge import MergeError, merge_rows
+from reelflow.operators.merge import MergeError, batch_key_filter, merge_rows, split_by_batch_keys
 from reelflow.sources import tables
 from reelflow.sources.tables import TableError, read_table, save_table, upsert_table
 
@@ -211,3 +211,21 @@ def test_large_batch_with_ambiguous_match_is_refused(spark, table, monkeypatch):
     with pytest.raises(MergeError, match="several batch rows"):
         upsert_table(spark.createDataFrame(batch_rows("d2")[:1] * 2, SCHEMA), table, ["userId", "movieId"])
     assert stored(spark, table) == before
+
+
+def test_rows_without_a_match_are_set_aside_without_a_shuffle(spark):
+    target = spark.range(20_000).select(F.col("id").cast("string").alias("userId"), F.col("id").alias("movieId"))
+    target = target.union(spark.createDataFrame([(None, 1), ("7", None)], "userId string, movieId bigint"))
+    updates = target.where("movieId % 50 = 0").select(F.col("userId").alias("u"), F.col("movieId").alias("m"))
+    on = {"userId": "u", "movieId": "m"}
+    key_filter = batch_key_filter(target, updates, on, 400).checkpoint()
+    possible, apart = split_by_batch_keys(target, on, key_filter, 400)
+    assert possible.count() + apart.count() == 20_002
+    assert possible.where("movieId % 50 = 0").count() == 400
+    assert possible.count() < 4_000
+    assert "Exchange hashpartitioning" not in apart._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_of_other_types_are_not_told_apart_by_hashes(spark):
+    target, updates = spark.createDataFrame([("007",)], "k string"), spark.createDataFrame([(7,)], "k int")
+    assert batch_key_filter(target, updates, ["k"], 1) is None

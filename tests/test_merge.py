@@ -229,3 +229,22 @@ def test_rows_without_a_match_are_set_aside_without_a_shuffle(spark):
 def test_keys_of_other_types_are_not_told_apart_by_hashes(spark):
     target, updates = spark.createDataFrame([("007",)], "k string"), spark.createDataFrame([(7,)], "k int")
     assert batch_key_filter(target, updates, ["k"], 1) is None
+
+
+@pytest.mark.parametrize("large", [1_000_000, 1])
+def test_most_of_many_partitions_are_replaced_together(spark, scratch, monkeypatch, large):
+    first = spark.createDataFrame(TARGET, SCHEMA).select("userId", "movieId", "rating", "timestamp", "run_date")
+    batch = spark.createDataFrame([*batch_rows("d2"), ("d2", "1", "20", 1.0, 204)], SCHEMA)
+    monkeypatch.setattr(tables, "LARGE_BATCH", large)
+    replaced, results = [], []
+    replace = tables.replace_entries
+    monkeypatch.setattr(tables, "replace_entries", lambda s, p, old, new: replaced.append(old) or replace(s, p, old, new))
+    for many in (1_000, 1):
+        monkeypatch.setattr(tables, "MANY_FOLDERS", many)
+        path = f"{scratch}/{many}"
+        save_table(first, path, ["run_date", "movieId"])
+        replaced.clear()
+        upsert_table(batch, path, ["userId", "movieId"])
+        results.append(stored(spark, path))
+        assert any("/" in entry for entry in replaced[0]) == (many > 1)
+    assert results[0] == results[1]

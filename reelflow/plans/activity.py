@@ -13,6 +13,8 @@ from reelflow.plans.models import valid_ratings
 #: A pause longer than this many seconds ends a session.
 SESSION_GAP = 3600
 _DAY = 86_400
+#: Rows of one user or movie above which several tasks share them.
+MANY_ROWS = 1_000_000
 
 
 def rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,44 +105,45 @@ def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _earlier(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Per ``key`` and moment: number, sum and latest moment of the key's rows before it.
+def _with_earlier(featured: DataFrame, rows: DataFrame, key: str, prefix: str) -> DataFrame:
+    """``featured`` with number, mean and latest moment of those ``rows`` of the same ``key`` that came before.
 
-    Sums run within each of the key's days and over the days before, so that the rows
-    of a very popular key are split over many tasks.
+    All rows of a key are sorted in one task, except for keys with very many. Theirs are
+    divided by day, and what came on earlier days is added from one row for each day.
     """
-    columns = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("timestamp").alias("last")]
-    moments = rows.groupBy(key, "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    moments = moments.withColumn("day", F.floor(F.col("timestamp") / _DAY))
-
-    def running(window) -> list:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.sum("n").over(before), F.sum("total").over(before), F.max("last").over(before)]
-
-    days = moments.groupBy(key, "day").agg(*columns)
-    n, total, last = running(Window.partitionBy(key).orderBy("day"))
-    days = days.select(key, "day", n.alias("n_days"), total.alias("total_days"), last.alias("last_day"))
-    n, total, last = running(Window.partitionBy(key, "day").orderBy("timestamp"))
-    inner = moments.withColumn("last", F.col("timestamp")).select(
-        key, "day", "timestamp", n.alias("n"), total.alias("total"), last.alias("last")
+    before = F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.max("timestamp").alias("last")
+    many = rows.groupBy(key).count().where(F.col("count") > MANY_ROWS).select(key, F.lit(True).alias("many"))
+
+    def divided(part: DataFrame) -> DataFrame:
+        day = F.when(F.col("many"), F.floor(F.col("timestamp") / _DAY))
+        return part.join(F.broadcast(many), key, "left").withColumn("day", day).drop("many")
+
+    in_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = divided(rows.join(F.broadcast(many.select(key)), key, "left_semi")).groupBy(key, "day").agg(*before)
+    days = days.select(
+        key, "day", *[f(c).over(in_days).alias(f"{c}_days") for f, c in ((F.sum, "n"), (F.sum, "total"), (F.max, "last"))]
     )
-    number = F.coalesce("n", F.lit(0)) + F.coalesce("n_days", F.lit(0))
+    in_time = Window.partitionBy(key, "day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    inner = divided(featured).select(
+        "*",
+        F.count(F.lit(1)).over(in_time).alias("n"),
+        F.sum("rating").over(in_time).alias("total"),
+        F.max("timestamp").over(in_time).alias("last"),
+    )
+    number = F.col("n") + F.coalesce("n_days", F.lit(0))
     whole = F.coalesce("total", F.lit(0.0)) + F.coalesce("total_days", F.lit(0.0))
-    return inner.join(days, [key, "day"]).select(
-        key,
-        "timestamp",
+    return inner.join(days, [key, "day"], "left").select(
+        *featured.columns,
         number.alias(f"{prefix}_n"),
         F.try_divide(whole, number).alias(f"{prefix}_avg"),
-        F.coalesce("last", "last_day").alias(f"{prefix}_last"),
+        F.coalesce("last", "last_days").alias(f"{prefix}_last"),
     )
 
 
 def rating_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every usable rating with what was known of its user and its movie before that moment."""
-    rows = valid_ratings(spark, source_dir).where("timestamp IS NOT NULL")
-    featured = rows.join(_earlier(rows, "userId", "user"), ["userId", "timestamp"]).join(
-        _earlier(rows, "movieId", "movie"), ["movieId", "timestamp"]
-    )
+    rows = valid_ratings(spark, source_dir).where("timestamp IS NOT NULL").select("userId", "movieId", "rating", "timestamp")
+    featured = _with_earlier(_with_earlier(rows, rows, "userId", "user"), rows, "movieId", "movie")
     return featured.select(
         "userId", "movieId", "rating", "timestamp", "user_n", "user_avg", "movie_n", "movie_avg",
         (F.col("timestamp") - F.col("user_last")).alias("seconds_since_last"),

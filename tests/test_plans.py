@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelflow.plans import keyed, reports
+from reelflow.plans import activity, keyed, reports
 
 READS = [
     (reports.movie_rating_stats, {"struct<movieId:bigint,rating:double>"}),
@@ -46,3 +46,11 @@ def test_tag_normalizer_runs_once_per_distinct_tag(spark, sf001):
 def test_per_row_movie_stats_use_no_window(spark, sf001):
     plan = plan_of(reports.ratings_with_movie_stats(spark, sf001))
     assert "Window" not in plan and "partial_count" in plan
+
+
+def test_training_features_shuffle_ratings_once_for_users_and_once_for_movies(spark, sf001):
+    plan = plan_of(activity.rating_training_features(spark, sf001))
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    by_day = [keys for keys in exchanges if re.match(r"(userId|movieId)#\d+L?, day#", keys)]
+    # The other exchanges are of counts or of the few keys with very many rows.
+    assert len(by_day) == 4 and len(exchanges) <= 12 and not any("timestamp" in keys for keys in exchanges)

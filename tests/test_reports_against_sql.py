@@ -74,3 +74,8 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES + MERGE_CASES, ids=[q.__name__ for q, _ in CASES + MERGE_CASES])
 def test_matches_sql_at_sf001(spark, sf001, query, sql):
     assert_same(spark_rows(query(spark, sf001)), sql_rows(duck(sf001), sql))
+
+
+def test_features_of_users_and_movies_with_many_rows_are_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(activity, "MANY_ROWS", 3)
+    assert_same(spark_rows(activity.rating_training_features(spark, odd_dir)), sql_rows(duck(odd_dir), activity.RATING_TRAINING_FEATURES_SQL))

@@ -248,3 +248,26 @@ def test_most_of_many_partitions_are_replaced_together(spark, scratch, monkeypat
         results.append(stored(spark, path))
         assert any("/" in entry for entry in replaced[0]) == (many > 1)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("days", [["d1"], ["d1", "d0"]])
+def test_rows_of_a_large_table_without_a_match_are_written_unsorted(spark, scratch, monkeypatch, days):
+    # Made-up ratings: 500 on each day, of which the batch changes ten on the first one and adds one.
+    rows = [(str(u), "10", 3.0, 100, day) for day in days for u in range(500 * days.index(day), 500 * days.index(day) + 500)]
+    schema = "userId string, movieId string, rating float, timestamp bigint, run_date string"
+    save_table(spark.createDataFrame(rows, schema), f"{scratch}/ratings", ["run_date"])
+    batch = [(str(u), "10", 4.0, 200, "d2") for u in [*range(10), 5000]]
+    written, write = [], tables.write_files
+
+    def spy(df, fmt, path, parts, mode, options=None):
+        plan = df.select("run_date")._jdf.queryExecution().optimizedPlan().toString()
+        written.append((mode, df.count(), "d1 AS run_date" in plan))
+        write(df, fmt, path, parts, mode, options)
+
+    monkeypatch.setattr(tables, "write_files", spy)
+    monkeypatch.setattr(tables, "LARGE_BATCH", 1)
+    upsert_table(spark.createDataFrame(batch, schema), f"{scratch}/ratings", ["userId", "movieId"])
+    got = [tuple(r) for r in read_table(spark, f"{scratch}/ratings").select("userId", "movieId", "rating", "timestamp", "run_date").collect()]
+    assert sorted(got) == sorted([r for r in rows if int(r[0]) >= 10] + batch)
+    # A day's value is a constant there, so that nothing has to be sorted by it.
+    assert sum(n for mode, n, constant in written if mode == "append" and constant) > 250

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelflow.plans import activity, keyed, reports
+from reelflow.plans import activity, keyed, quality, reports
 
 READS = [
     (reports.movie_rating_stats, {"struct<movieId:bigint,rating:double>"}),
@@ -54,3 +55,11 @@ def test_training_features_shuffle_ratings_once_for_users_and_once_for_movies(sp
     by_day = [keys for keys in exchanges if re.match(r"(userId|movieId)#\d+L?, day#", keys)]
     # The other exchanges are of counts or of the few keys with very many rows.
     assert len(by_day) == 4 and len(exchanges) <= 12 and not any("timestamp" in keys for keys in exchanges)
+
+
+def test_profile_deals_many_rows_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 1_000)
+    rows = spark.range(0, 10_000, 1, 1).withColumn("half", F.col("id") % 2)
+    sizes = quality._in_small_parts(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 5 and max(r["count"] for r in sizes) < 2_500
+    assert quality._in_small_parts(rows.limit(900)).count() == 900

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.operators.factorization import fit_biases, recommend_unseen
+from reelflow.operators.factorization import best_unseen, fit_biases, recommend_unseen
 from reelflow.operators.similarity import similar_items
 from reelflow.plans.models import rating_bias_model
 from reelflow.plans.reports import approx_distinct_raters, approx_median_rating
@@ -105,6 +105,30 @@ def test_recommendations_are_unseen_and_complete(spark):
     assert all(len(p) == 3 for u, p in per_user.items() if u != 1)
 
 
+def test_blocks_of_items_offer_no_more_unseen_ones_than_asked_for(spark):
+    # Made-up factors of whole numbers, so that products are exact and often equal.
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-3, 4, (50, 3)), rng.integers(-3, 4, (900, 3))
+    seen = {(u, i) for u in range(50) for i in range(900) if rng.random() < 0.3 or u == 7}
+
+    def frame(factors, name):
+        return spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(factors)], f"{name} int, features array<float>")
+
+    pairs = spark.createDataFrame(sorted(seen), "userId int, movieId int")
+
+    def best(**blocks):
+        found = defaultdict(list)
+        for r in best_unseen(frame(users, "userId"), frame(items, "movieId"), pairs, 4, **blocks).collect():
+            found[r.userId].append((-r.score, r.movieId))
+        return found
+
+    want = {u: sorted((-float(users[u] @ items[i]), i) for i in range(900) if (u, i) not in seen)[:4] for u in range(50) if u != 7}
+    assert {u: sorted(found) for u, found in best().items()} == want
+    several = best(users_together=20, items_together=300)
+    assert {u: sorted(found)[:4] for u, found in several.items()} == want
+    assert max(map(len, several.values())) <= 3 * 4
+
+
 def test_als_beats_the_mean_on_held_out_low_rank_ratings(spark):
     from reelflow.operators.factorization import fit_als
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,8 +31,10 @@ BYTE_PENALTY = 10.0
 LONG_WORD = 40
 #: Words segmented together, so that their tables stay small.
 TOGETHER = 20_000
-#: Segmented words that a task remembers.
-REMEMBERED = 300_000
+#: Segmented words that a task remembers, and how many of them with their ids.
+REMEMBERED, WITH_IDS = 300_000, 100_000
+#: Bytes of text that are encoded, and documents that are decoded, at once.
+ENCODED, DECODED = 1 << 20, 500
 #: No piece reaches over a space that follows another character, or over a line end. So each
 #: match can be segmented by itself.
 _WORDS = re.compile(rb" *[^ \n]+| +|\n")
@@ -45,10 +48,10 @@ class Pieces:
     ``piece[t]`` is the id of the piece that ends there, or -1, and ``score[t]`` its log score.
     """
 
-    base: list[int]
-    check: list[int]
-    piece: list[int]
-    score: list[float]
+    base: array
+    check: array
+    piece: array
+    score: array
     spelled: list[bytes]
     byte_ids: list[int]
     byte_score: float
@@ -56,8 +59,8 @@ class Pieces:
 
     @cached_property
     def arrays(self) -> tuple[np.ndarray, ...]:
-        """base, check, piece and score as arrays."""
-        return tuple(np.array(column) for column in (self.base, self.check, self.piece, self.score))
+        """base, check, piece and score as arrays of numpy, which share their memory."""
+        return tuple(np.frombuffer(column, column.typecode) for column in (self.base, self.check, self.piece, self.score))
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of the most likely segmentation; of equally likely ones, that with the longest last piece."""
@@ -137,7 +140,7 @@ def split_words(text: bytes) -> list[bytes]:
     return _WORDS.findall(b" " + text) if text else []
 
 
-def _double_array(pieces: dict[bytes, tuple[int, float]]) -> tuple[list[int], list[int], list[int], list[float]]:
+def _double_array(pieces: dict[bytes, tuple[int, float]]) -> tuple[array, array, array, array]:
     children: dict[bytes, set[int]] = {b"": set()}
     for spelled in pieces:
         for end in range(len(spelled)):
@@ -174,8 +177,8 @@ def _double_array(pieces: dict[bytes, tuple[int, float]]) -> tuple[list[int], li
         if owner != -1 and node not in parents:
             base[node] = end
     size = end + 256
-    columns = ((base, 0), (check, -1), (piece, -1), (score, 0.0))
-    return tuple(column[:size] + [empty] * (size - len(column)) for column, empty in columns)
+    columns = (("i", base, 0), ("i", check, -1), ("i", piece, -1), ("d", score, 0.0))
+    return tuple(array(code, column[:size] + [empty] * (size - len(column))) for code, column, empty in columns)
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -219,18 +222,17 @@ def encode(text: Column, pieces: Broadcast) -> Column:
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, bytes] = {}
         for column in columns:
-            rows = []
-            for block in blocks(column):
+            for block in blocks(column, ENCODED):
                 split = [split_words(text) for text in block]
-                if len(known) > REMEMBERED:
+                if len(known) > WITH_IDS:
                     known = {}
                 new = sorted(set().union(*split) - known.keys(), key=len)
                 for at in range(0, len(new), TOGETHER):
                     words = new[at : at + TOGETHER]
                     known.update(zip(words, encode_words(words, pieces.value), strict=True))
-                rows += [b"".join(map(known.__getitem__, words)) for words in split]
-            offsets = pa.array([0, *accumulate(len(x) // 4 for x in rows)], pa.int32())
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
+                rows = [b"".join(map(known.__getitem__, words)) for words in split]
+                offsets = pa.array([0, *accumulate(len(x) // 4 for x in rows)], pa.int32())
+                yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return encoded(text)
 
@@ -239,9 +241,11 @@ def decode(ids: Column, pieces: Broadcast) -> Column:
     """The text of every list of piece ids; null and empty lists give an empty text."""
 
     @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = pieces.value.spelled.__getitem__
-        rows = [b"".join(map(spelled, row.values.to_pylist() if row.is_valid else ())) for row in column]
-        return pa.array([row[1:].decode(errors="replace") for row in rows], pa.string())
+        for column in columns:
+            for at in range(0, len(column), DECODED):
+                rows = [b"".join(map(spelled, row.values.to_pylist() if row.is_valid else ())) for row in column.slice(at, DECODED)]
+                yield pa.array([row[1:].decode(errors="replace") for row in rows], pa.string())
 
     return decoded(ids)

@@ -2,8 +2,10 @@
 
 import math
 import os
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -187,3 +189,16 @@ def test_language_model_clusters_words_of_medium_frequency(spark):
     got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 != 0)
     held_out = got.where("not learned").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert (held_out[0] - held_out[1]) / held_out[2] > 0.3
+
+
+def test_vocabulary_takes_little_memory_in_every_task():
+    from reelflow.llm.queries import piece_file
+
+    sent = pickle.dumps(pieces.load_pieces(piece_file()))
+    tracemalloc.start()
+    try:
+        received = pickle.loads(sent)
+        assert received.spelled
+        assert tracemalloc.get_traced_memory()[0] < 5_000_000
+    finally:
+        tracemalloc.stop()
